@@ -18,15 +18,19 @@ from pricebook.schemas import DEFAULT_BATCH_SIZE
 
 ITEM_KEY = ["meterId", "effectiveStartDate"]
 
-# Survivor order inside one chain.
-CHAIN_ORDER = [
-    F.col("pageIndex").desc(),
-    F.col("batchIndex").desc(),
-    F.col("itemIndex").asc(),
-    F.col("rawCurrency").asc(),
-]
-# Across chains a later snapshot wins.
-ACROSS_SNAPSHOTS_ORDER = [F.col("snapshotId").desc()] + CHAIN_ORDER
+def chain_order() -> list:
+    """Survivor order inside one chain: later page, later batch, first item."""
+    return [
+        F.col("pageIndex").desc(),
+        F.col("batchIndex").desc(),
+        F.col("itemIndex").asc(),
+        F.col("rawCurrency").asc(),
+    ]
+
+
+def across_snapshots_order() -> list:
+    """Survivor order across chains: a later snapshot wins."""
+    return [F.col("snapshotId").desc()] + chain_order()
 
 
 def valid_typed(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -42,7 +46,7 @@ def survivors(typed: DataFrame, per_snapshot: bool) -> DataFrame:
     meter, re-landed copies) ships one row per map task.
     """
     parts = (["snapshotId"] if per_snapshot else []) + ["currencyCode"] + ITEM_KEY
-    order = CHAIN_ORDER if per_snapshot else ACROSS_SNAPSHOTS_ORDER
+    order = chain_order() if per_snapshot else across_snapshots_order()
     w = Window.partitionBy(*parts).orderBy(*order)
     return typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

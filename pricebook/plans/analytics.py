@@ -247,7 +247,7 @@ def _sku_family_groups(prices: DataFrame, currency: str) -> DataFrame:
         F.coalesce(display_name("serviceFamily", trim=False), F.lit("Other")).alias("category"),
         F.coalesce(display_name("skuName", trim=False), F.lit("Unknown")).alias("skuFamily"),
         F.count("meterId").alias("meterCount"),
-        F.avg("retailPrice").alias("_avg"),
+        mean_as_double("retailPrice").alias("avgPrice"),
         to_double(F.min("retailPrice")).alias("minPrice"),
         to_double(F.max("retailPrice")).alias("maxPrice"),
     )
@@ -259,8 +259,7 @@ def sku_family_summary(prices: DataFrame, currency: str = DEFAULT_CURRENCY) -> D
         _sku_family_groups(prices, currency)
         .orderBy("category", "skuFamily", F.col("_fk").asc_nulls_first(), F.col("_sk").asc_nulls_first())
         .select(
-            "category", "skuFamily", "meterCount",
-            F.col("_avg").cast("double").alias("avgPrice"), "minPrice", "maxPrice",
+            "category", "skuFamily", "meterCount", "avgPrice", "minPrice", "maxPrice",
         )
     )
 
@@ -269,8 +268,7 @@ def hierarchical_pricing(prices: DataFrame, currency: str = DEFAULT_CURRENCY) ->
     """Category tree: each family with its SKU summaries and the plain mean of SKU means.
 
     The nesting aggregates the already-grouped SKU rows, so each list holds one
-    entry per SKU name of a family. The outer mean is taken over the exact
-    decimal SKU means, so it does not depend on summation order.
+    entry per SKU name of a family, never raw price rows.
     """
     groups = _sku_family_groups(prices, currency)
     return (
@@ -281,14 +279,14 @@ def hierarchical_pricing(prices: DataFrame, currency: str = DEFAULT_CURRENCY) ->
                     F.struct(
                         F.col("skuFamily").alias("name"),
                         F.col("meterCount"),
-                        F.col("_avg").cast("double").alias("avgPrice"),
+                        F.col("avgPrice"),
                         F.col("minPrice"),
                         F.col("maxPrice"),
                     )
                 )
             ).alias("skuFamilies"),
             F.sum("meterCount").cast("bigint").alias("totalMeters"),
-            F.avg("_avg").cast("double").alias("avgPrice"),
+            F.avg("avgPrice").alias("avgPrice"),
         )
         .orderBy("category")
         .select(F.col("category").alias("name"), "skuFamilies", "totalMeters", "avgPrice")

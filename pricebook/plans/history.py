@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.plans.views import current_in, distinct_rows, latest_versions
-from pricebook.schemas import PRICE_KEY, PRICE
+from pricebook.functions.money import price_difference
+from pricebook.schemas import PRICE_KEY
 
 _SERIES = ["meterId", "currencyCode"]
 
@@ -38,7 +39,7 @@ def price_changes(prices: DataFrame) -> DataFrame:
     changes = lagged.where(
         F.col("previousDate").isNotNull() & (F.col("previousDate") != F.col("effectiveStartDate"))
     )
-    change = (F.col("retailPrice") - F.col("previousPrice")).cast(PRICE)
+    change = price_difference("retailPrice", "previousPrice")
     ratio = F.when(
         F.col("previousPrice") != 0,
         F.col("change").cast("double") / F.col("previousPrice").cast("double"),
