@@ -351,3 +351,49 @@ def snapshot_membership_of(spark, tables_dir) -> DataFrame:
     """The membership table with the landed items' keys appended, as a plan only."""
     c = _cat(spark, tables_dir)
     return _snapshot_membership(c.snapshot_map, dedup.valid_typed(c.feed_items))
+
+
+# Streaming -----------------------------------------------------------------
+# ``source_path`` is the folder (or file pattern) where landed files arrive;
+# by default the stored table itself, streamed as one batch.
+
+def ingest_incremental_job(spark, tables_dir, source_path=None, max_files_per_trigger=1):
+    """Stream the landed pages into the stored tables, then return the price table."""
+    from pricebook.sources.tables import stream_path
+    from pricebook.streaming.incremental import IncrementalIngest, run_to_completion
+
+    c = _cat(spark, tables_dir)
+    run_dir = new_run_dir(spark, "ingest_incremental")
+    job = IncrementalIngest(TableStore(spark, f"{run_dir}/tables"), pages=True)
+    job.seed(c.prices, c.runs, c.snapshot_map)
+    source = source_path or stream_path(tables_dir, "feed_pages")
+    return run_to_completion(job, source, f"{run_dir}/checkpoint", max_files_per_trigger)
+
+
+def streaming_current_prices_job(spark, tables_dir, source_path=None, max_files_per_trigger=1):
+    """Stream the landed items over the stored prices, then return the current prices."""
+    from pricebook.sources.tables import stream_path
+    from pricebook.streaming.incremental import IncrementalIngest, run_to_completion
+
+    c = _cat(spark, tables_dir)
+    run_dir = new_run_dir(spark, "streaming_current_prices")
+    job = IncrementalIngest(TableStore(spark, f"{run_dir}/tables"), pages=False)
+    job.seed(c.prices, None, None)
+    source = source_path or stream_path(tables_dir, "feed_items")
+    prices = run_to_completion(job, source, f"{run_dir}/checkpoint", max_files_per_trigger)
+    return views.current_prices(prices)
+
+
+def streaming_ingest_counts_job(spark, tables_dir, source_path=None, max_files_per_trigger=1):
+    """Stream the landed items through the stateful counts, then return the final counts."""
+    from pricebook.sources.tables import stream_path
+    from pricebook.streaming.counts import StreamingIngestCounts
+
+    run_dir = new_run_dir(spark, "streaming_ingest_counts")
+    job = StreamingIngestCounts(TableStore(spark, f"{run_dir}/tables"))
+    source = source_path or stream_path(tables_dir, "feed_items")
+    query = job.start(spark, source, f"{run_dir}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return job.counts()

@@ -68,3 +68,31 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, below the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(shared_dir(spark), "pricebook", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable by the session's Python workers.
+
+    Zips the package folder once per session and adds it with ``addPyFile``,
+    the runtime form of ``--py-files``; a package already importable there
+    is harmless to ship again.
+    """
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (id(spark.sparkContext), root)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(root)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pricebook-pyfiles-"), f"{os.path.basename(root)}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -24,6 +24,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a table: its folder, or a
+    pattern matching exactly its single file."""
+    path = table_path(tables_dir, name)
+    if path.endswith(".parquet") and os.path.isfile(path):
+        return path[:-1] + "[t]"
+    return path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
