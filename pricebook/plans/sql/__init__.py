@@ -12,7 +12,12 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared prefixes: current rows over distinct prices, and typed landed items.
-_PREFIX_OF = {"_current": ("p", "cur", "latest"), "_items": ("t", "v")}
+_PREFIX_OF = {
+    "_current": ("p", "cur", "latest"),
+    "_items": ("t", "v"),
+    "_survivor_items": ("stored",),
+    "_pages": ("pi", "vi", "chains"),
+}
 
 
 def _read(name: str) -> str:
@@ -37,5 +42,7 @@ def reference_sql() -> dict[str, str]:
         for pre, aliases in _PREFIX_OF.items():
             if _uses(body, aliases):
                 prefix = _read(pre)
+        if body.lstrip().startswith("WITH"):
+            prefix = ""
         out[name] = prefix + body
     return out
