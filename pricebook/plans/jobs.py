@@ -303,7 +303,7 @@ def snapshot_membership_job(spark, tables_dir):
     c = _cat(spark, tables_dir)
     valid = dedup.valid_typed(c.feed_items)
     store = _store(spark, "snapshot_membership")
-    store.append(c.snapshot_map, "snapshot_map")
+    store.append(c.snapshot_map.distinct(), "snapshot_map")
     from pricebook.operators.membership import new_memberships
 
     existing = store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)
