@@ -27,27 +27,24 @@ def prices_as_of(prices: DataFrame, as_of) -> DataFrame:
 def price_changes(prices: DataFrame) -> DataFrame:
     """Version-to-version price changes per meter and currency.
 
-    One window over the series both finds each predecessor and drops copies: a
-    copy directly follows its original with the same start date, and because
-    copies are identical the next version still sees the right predecessor.
+    Copies are removed first (partial hash distinct before the shuffle); a
+    series then holds at most one row per start date for the lag window.
     """
     w = Window.partitionBy(*_SERIES).orderBy("effectiveStartDate")
-    rows = prices.select(*_SERIES, "effectiveStartDate", "retailPrice")
+    rows = distinct_rows(prices.select(*_SERIES, "effectiveStartDate", "retailPrice"))
     lagged = rows.withColumn("previousDate", F.lag("effectiveStartDate").over(w)).withColumn(
         "previousPrice", F.lag("retailPrice").over(w)
     )
-    changes = lagged.where(
-        F.col("previousDate").isNotNull() & (F.col("previousDate") != F.col("effectiveStartDate"))
-    )
-    change = price_difference("retailPrice", "previousPrice")
     ratio = F.when(
         F.col("previousPrice") != 0,
         F.col("change").cast("double") / F.col("previousPrice").cast("double"),
     )
     return (
-        changes.select(
+        lagged.where(F.col("previousDate").isNotNull())
+        .select(
             "meterId", "currencyCode", "effectiveStartDate", "previousDate", "previousPrice",
-            F.col("retailPrice").alias("newPrice"), change.alias("change"),
+            F.col("retailPrice").alias("newPrice"),
+            price_difference("retailPrice", "previousPrice").alias("change"),
         )
         .withColumn("changeRatio", ratio)
     )
@@ -81,13 +78,19 @@ def stale_prices(prices: DataFrame, since) -> DataFrame:
 
 
 def future_dated_prices(prices: DataFrame, as_of) -> DataFrame:
-    """Announced versions starting after ``as_of``, flagged when already current."""
-    w = Window.partitionBy(*_SERIES)
+    """Announced versions starting after ``as_of``, flagged when already current.
+
+    The latest start per series is a partial aggregate; only the (few)
+    future-dated rows are deduplicated and joined to it.
+    """
     cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "lastSeenUtc"]
-    flagged = prices.select(*cols).withColumn(
-        "isCurrent", F.col("effectiveStartDate") == F.max("effectiveStartDate").over(w)
+    latest = prices.groupBy(*_SERIES).agg(F.max("effectiveStartDate").alias("_latest"))
+    future = distinct_rows(
+        prices.select(*cols).where(F.col("effectiveStartDate") > F.lit(as_of).cast("timestamp_ntz"))
+    )
+    return future.join(latest, _SERIES, "inner").select(
+        *cols, (F.col("effectiveStartDate") == F.col("_latest")).alias("isCurrent")
     )
-    return distinct_rows(flagged.where(F.col("effectiveStartDate") > F.lit(as_of).cast("timestamp_ntz")))
 
 
 def currency_coverage(prices: DataFrame, base_currency: str = "USD") -> DataFrame:

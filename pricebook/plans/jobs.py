@@ -318,7 +318,7 @@ def upsert_prices_job(spark, tables_dir, snapshot_id="202609", now=DEFAULT_NOW):
     items = c.feed_items.where(F.col("snapshotId") == snapshot_id)
     new_prices, _ = ingest.plan_item_upsert(items, c.prices, now)
     store = _store(spark, "upsert_prices")
-    path = store.write_version(new_prices.select(*PRICE_COLUMNS), "prices", partition_by=["currencyCode"])
+    path = ingest.write_prices(store, new_prices)
     return _read_prices(spark, path)
 
 

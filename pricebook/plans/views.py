@@ -74,17 +74,14 @@ PRICE_HISTORY_COLUMNS = [
 def price_history(prices: DataFrame) -> DataFrame:
     """Every version with ``priceVersion`` 1 for the newest, without gaps.
 
-    Both windows partition on a superset of (meterId, currencyCode), so the
-    copy removal and the ranking share a single shuffle.
+    Copies are removed first by a hash distinct whose partial aggregation runs
+    before the shuffle, so even a huge group of copies of one row costs one
+    row per map task; the ranking window then sees each version once. A
+    series holds at most one row per start date, which bounds its window.
     """
     series = Window.partitionBy(*_SERIES).orderBy(F.col("effectiveStartDate").desc())
-    copies = Window.partitionBy(*PRICE_KEY).orderBy(F.col("lastSeenUtc").desc())
-    return (
-        prices.select(*PRICE_HISTORY_COLUMNS)
-        .withColumn("_copy", F.row_number().over(copies))
-        .withColumn("priceVersion", F.dense_rank().over(series))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
+    return distinct_rows(prices.select(*PRICE_HISTORY_COLUMNS)).withColumn(
+        "priceVersion", F.row_number().over(series)
     )
 
 
@@ -144,16 +141,16 @@ def snapshot_prices(
 ) -> DataFrame:
     """Prices a snapshot saw, with today's stored attributes; NULL currency means all.
 
-    A semi join keeps each stored row once however the membership is laid out;
-    the membership filter is pushed into its scan.
+    Copies are removed before the semi join (partly map-side), so the join
+    never sees a hot group of copies; the membership filter reaches its scan.
     """
     members = snapshot_map.where(F.col("snapshotId") == snapshot_id)
     stored = prices
     if currency is not None:
         members = members.where(F.col("currencyCode") == currency)
         stored = stored.where(F.col("currencyCode") == currency)
-    seen = stored.join(members.select(*PRICE_KEY), PRICE_KEY, "left_semi")
-    return distinct_rows(seen).withColumn("snapshotId", F.lit(snapshot_id))
+    seen = distinct_rows(stored).join(members.select(*PRICE_KEY), PRICE_KEY, "left_semi")
+    return seen.withColumn("snapshotId", F.lit(snapshot_id))
 
 
 def register_views(

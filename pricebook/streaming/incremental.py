@@ -36,6 +36,7 @@ from pricebook.operators.membership import new_memberships
 from pricebook.operators.normalize import typed_items
 from pricebook.operators.quality import item_quarantine
 from pricebook.operators.upsert import as_price_rows
+from pricebook.plans.ingest import write_prices
 from pricebook.schemas import (
     FEED_ITEMS_SCHEMA,
     FEED_PAGES_SCHEMA,
@@ -70,7 +71,7 @@ class IncrementalIngest:
         """Store the starting tables: the base prices (copies once), ledger and membership."""
         base = prices.select(*PRICE_COLUMNS).distinct()
         self.store.write_version(base, "base_prices")
-        self.store.write_version(self.store.read("base_prices", PRICES_SCHEMA), "prices")
+        write_prices(self.store, self.store.read("base_prices", PRICES_SCHEMA))
         if runs is not None:
             self.store.write_version(runs.select(*RUN_COLUMNS), "runs")
         if snapshot_map is not None:
@@ -128,7 +129,7 @@ class IncrementalIngest:
             .unionByName(fed.select(*PRICE_COLUMNS))
             .unionByName(restored)
         )
-        self.store.write_version(merged, "prices")
+        write_prices(self.store, merged)
 
         chains = health.select(*RUN_KEY).distinct()
         if self.store.exists("runs"):
