@@ -12,6 +12,8 @@ hour boundaries and 00:00:00.9 to 00:00:01.1 lasts one second.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,21 @@ def snapshot_month_end(c="snapshotId") -> Column:
     return F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
 
 
+def utc_literal(value) -> Column:
+    """A UTC wall-clock instant as a ``timestamp_ntz`` literal.
+
+    Python datetimes are passed as ISO text, so neither the Python process's
+    local zone nor the session zone can shift them.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def snapshot_id_of(ts) -> Column:
     """Snapshot id of an instant: its UTC month as ``yyyyMM``."""
     return F.date_format(_col(ts), "yyyyMM")

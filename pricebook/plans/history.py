@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.plans.views import current_in, distinct_rows, latest_versions
+from pricebook.functions.dates import utc_literal
 from pricebook.functions.money import price_difference
 from pricebook.schemas import PRICE_KEY
 
@@ -20,7 +21,7 @@ AS_OF_COLUMNS = [
 
 def prices_as_of(prices: DataFrame, as_of) -> DataFrame:
     """The version in force at ``as_of``: the latest one starting on or before it."""
-    rows = prices.select(*AS_OF_COLUMNS).where(F.col("effectiveStartDate") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = prices.select(*AS_OF_COLUMNS).where(F.col("effectiveStartDate") <= utc_literal(as_of))
     return latest_versions(rows, AS_OF_COLUMNS)
 
 
@@ -69,7 +70,7 @@ def snapshot_diff(
 def stale_prices(prices: DataFrame, since) -> DataFrame:
     """Current prices no ingest has seen since ``since``: retirement candidates."""
     cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "serviceName", "lastSeenUtc"]
-    cutoff = F.lit(since).cast("timestamp_ntz")
+    cutoff = utc_literal(since)
     return (
         current_in(prices, None, cols)
         .where(F.col("lastSeenUtc") < cutoff)
@@ -86,7 +87,7 @@ def future_dated_prices(prices: DataFrame, as_of) -> DataFrame:
     cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "lastSeenUtc"]
     latest = prices.groupBy(*_SERIES).agg(F.max("effectiveStartDate").alias("_latest"))
     future = distinct_rows(
-        prices.select(*cols).where(F.col("effectiveStartDate") > F.lit(as_of).cast("timestamp_ntz"))
+        prices.select(*cols).where(F.col("effectiveStartDate") > utc_literal(as_of))
     )
     return future.join(latest, _SERIES, "inner").select(
         *cols, (F.col("effectiveStartDate") == F.col("_latest")).alias("isCurrent")
