@@ -22,7 +22,7 @@ from pricebook.functions import (
     second_boundaries,
     status_is,
 )
-from pricebook.schemas import CURRENT_PRICE_COLUMNS, PRICE_COLUMNS, PRICE_KEY
+from pricebook.schemas import CURRENT_PRICE_COLUMNS, PRICE_COLUMNS, PRICE_KEY, PRICES_SCHEMA
 
 _SERIES = ["meterId", "currencyCode"]
 
@@ -153,17 +153,28 @@ def snapshot_prices(
     return seen.withColumn("snapshotId", F.lit(snapshot_id))
 
 
+def _snapshot_function_sql() -> str:
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in PRICES_SCHEMA.fields)
+    return (
+        "CREATE OR REPLACE TEMPORARY FUNCTION snapshot_prices(sid STRING, cur STRING DEFAULT NULL) "
+        f"RETURNS TABLE ({columns}, snapshotId STRING) RETURN "
+        "SELECT p.*, sid AS snapshotId FROM (SELECT DISTINCT * FROM prices) p "
+        "LEFT SEMI JOIN snapshot_map m ON p.meterId = m.meterId "
+        "AND p.effectiveStartDate = m.effectiveStartDate AND p.currencyCode = m.currencyCode "
+        "AND m.snapshotId = sid AND (cur IS NULL OR m.currencyCode = cur)"
+    )
+
+
 def register_views(
     spark: SparkSession,
     prices: DataFrame,
     runs: DataFrame,
     snapshot_map: DataFrame | None = None,
 ) -> None:
-    """Install the tables and views as temporary views.
+    """Install the tables and views as temporary views for ad-hoc SQL.
 
-    ``snapshot_prices`` becomes a SQL function via a parameterised view body:
-    call :func:`snapshot_prices_sql` or query ``v_snapshot_prices`` with a
-    ``WHERE snapshotId = ...`` filter, which Spark pushes into the membership scan.
+    With the membership table, ``snapshot_prices(snapshotId[, currency])``
+    becomes a SQL table function: ``SELECT * FROM snapshot_prices('202606')``.
     """
     prices.createOrReplaceTempView("prices")
     runs.createOrReplaceTempView("runs")
@@ -173,18 +184,12 @@ def register_views(
     run_summary(runs).createOrReplaceTempView("v_run_summary")
     if snapshot_map is not None:
         snapshot_map.createOrReplaceTempView("snapshot_map")
-        members = snapshot_map.select(*PRICE_KEY, "snapshotId").alias("m")
-        joined = distinct_rows(prices).join(members, PRICE_KEY, "inner")
-        joined.createOrReplaceTempView("v_snapshot_prices")
+        spark.sql(_snapshot_function_sql())
 
 
 def snapshot_prices_sql(spark: SparkSession, snapshot_id: str, currency: str | None = None) -> DataFrame:
-    """The snapshot table function over the registered views, with named parameters."""
-    return spark.sql(
-        "SELECT * FROM v_snapshot_prices WHERE snapshotId = :sid "
-        "AND (:cur IS NULL OR currencyCode = :cur)",
-        args={"sid": snapshot_id, "cur": currency},
-    )
+    """The snapshot table function called through SQL with named parameters."""
+    return spark.sql("SELECT * FROM snapshot_prices(:sid, :cur)", args={"sid": snapshot_id, "cur": currency})
 
 
 __all__ = [

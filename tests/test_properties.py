@@ -67,3 +67,14 @@ def test_approximate_counts_within_bounds(spark, data_dir):
     for r in approx:
         true = exact[(r.serviceName.lower() if r.serviceName is not None else None, r.currencyCode)]
         assert r.meters == true if true < 100 else abs(r.meters - true) <= 0.05 * true
+
+
+def test_sql_table_function_equals_dataframe_function(spark, data_dir):
+    cat = _cat(spark, data_dir, "sf0.01")
+    views.register_views(spark, cat.prices, cat.runs, cat.snapshot_map)
+    for currency in [None, "EUR"]:
+        by_sql = views.snapshot_prices_sql(spark, "202606", currency)
+        by_df = views.snapshot_prices(cat.prices, cat.snapshot_map, "202606", currency)
+        assert _rows(by_sql) == _rows(by_df.select(*by_sql.columns))
+    current = spark.sql("SELECT count(*) FROM v_current_prices").first()[0]
+    assert current == views.current_prices(cat.prices).count()
