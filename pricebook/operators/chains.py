@@ -14,7 +14,7 @@ gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.sources.pages import decode_pages
@@ -113,4 +113,4 @@ def page_chain_check(pages: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["page_chain_check", "page_links", "Window"]
+__all__ = ["page_chain_check", "page_links"]

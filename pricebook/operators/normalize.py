@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.functions import currency_code, feed_date_is_wellformed, parse_feed_date
+from pricebook.functions import currency_code, parse_feed_date
 from pricebook.schemas import ATTRIBUTE_COLUMNS, DEFAULT_BATCH_SIZE
 
 NORMALIZED_COLUMNS = (
@@ -68,4 +68,4 @@ def typed_items(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataF
     )
 
 
-__all__ = ["NORMALIZED_COLUMNS", "invalid_reason", "normalize_items", "typed_items", "feed_date_is_wellformed"]
+__all__ = ["NORMALIZED_COLUMNS", "invalid_reason", "normalize_items", "typed_items"]

@@ -162,5 +162,4 @@ __all__ = [
     "run_ledger_reconcile",
     "snapshot_diff",
     "stale_prices",
-    "PRICE_KEY",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions import name_equals
 from pricebook.plans.views import current_prices, distinct_rows, register_views
-from pricebook.schemas import PRICE_COLUMNS, PRICE_KEY
+from pricebook.schemas import PRICE_COLUMNS
 
 
 def run_progress(runs: DataFrame) -> DataFrame:
@@ -109,5 +109,4 @@ __all__ = [
     "recent_prices",
     "run_progress",
     "view_listings",
-    "PRICE_KEY",
 ]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions import (
-    currency_code,
     display_name,
     mean_as_double,
     name_key,
@@ -193,7 +192,6 @@ def snapshot_prices_sql(spark: SparkSession, snapshot_id: str, currency: str | N
 
 
 __all__ = [
-    "currency_code",
     "current_in",
     "current_prices",
     "distinct_rows",
