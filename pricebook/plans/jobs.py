@@ -45,6 +45,37 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
 
+# Storage -------------------------------------------------------------------
+
+def table_scan_job(spark, tables_dir):
+    """Scan every stored table with its declared schema: rows and columns per table."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    c = _cat(spark, tables_dir)
+    parts = [
+        c.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("tableName"), "rows", F.lit(len(c.table(name).columns)).alias("columns")
+        )
+        for name in ["prices", "runs", "snapshot_map", "feed_items", "feed_pages"]
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def table_sink_job(spark, tables_dir):
+    """Write the stored prices as a new partitioned version and read that version back.
+
+    A version counts only once its folder holds the success marker, so a
+    write that fails part-way is never read: that is the rollback.
+    """
+    store = _store(spark, "table_sink")
+    path = ingest.write_prices(store, views.distinct_rows(_cat(spark, tables_dir).prices))
+    if store.latest("prices") != path:
+        raise RuntimeError(f"price version {path} was not committed")
+    return _read_prices(spark, path)
+
+
 # Views ---------------------------------------------------------------------
 
 def current_prices_job(spark, tables_dir):
