@@ -45,7 +45,9 @@ def survivors(typed: DataFrame, per_snapshot: bool) -> DataFrame:
     per-partition top-1 before the shuffle, so a hot key (many tiers of one
     meter, re-landed copies) ships one row per map task.
     """
-    parts = (["snapshotId"] if per_snapshot else []) + ["currencyCode"] + ITEM_KEY
+    # Across snapshots the partition is the price key in stored column order,
+    # so the merge that follows can reuse this shuffle's partitioning.
+    parts = ["snapshotId", "currencyCode"] + ITEM_KEY if per_snapshot else ITEM_KEY + ["currencyCode"]
     order = chain_order() if per_snapshot else across_snapshots_order()
     w = Window.partitionBy(*parts).orderBy(*order)
     return typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
