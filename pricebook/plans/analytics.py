@@ -401,3 +401,30 @@ def approx_price_quantiles(prices: DataFrame) -> DataFrame:
             F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def region_price_spread(prices: DataFrame) -> DataFrame:
+    """Per currency and SKU name: cheapest and dearest region by mean current price, and their ratio."""
+    rows = (
+        _priced(current_in(prices, None))
+        .where(F.col("armRegionName").isNotNull() & F.col("skuName").isNotNull())
+    )
+    means = rows.groupBy(
+        "currencyCode", name_key("skuName").alias("_sk"), name_key("armRegionName").alias("_rk")
+    ).agg(
+        display_name("skuName").alias("sku"),
+        F.rtrim(F.min("armRegionName")).alias("region"),
+        mean_as_double("retailPrice").alias("avgPrice"),
+    )
+    spread = means.groupBy("currencyCode", "_sk").agg(
+        F.min("sku").alias("sku"),
+        F.count(F.lit(1)).alias("regions"),
+        F.min_by("region", F.struct("avgPrice", "region")).alias("cheapestRegion"),
+        F.min("avgPrice").alias("cheapestPrice"),
+        F.max_by("region", F.struct("avgPrice", F.col("region"))).alias("dearestRegion"),
+        F.max("avgPrice").alias("dearestPrice"),
+    )
+    return spread.select(
+        "currencyCode", "sku", "regions", "cheapestRegion", "cheapestPrice", "dearestRegion", "dearestPrice",
+        (F.col("dearestPrice") / F.col("cheapestPrice")).alias("spreadRatio"),
+    )

@@ -163,3 +163,55 @@ __all__ = [
     "snapshot_diff",
     "stale_prices",
 ]
+
+
+def price_change_alerts(prices: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Current versions whose price moved by more than ``threshold`` (relative) from the previous one.
+
+    Useful to spot conversion or data-entry errors right after an ingest:
+    only each series' newest version is checked.
+    """
+    changes = price_changes(prices)
+    latest = prices.groupBy(*_SERIES).agg(F.max("effectiveStartDate").alias("effectiveStartDate"))
+    names = distinct_rows(prices.select(*PRICE_KEY, "serviceName"))
+    return (
+        changes.join(latest, _SERIES + ["effectiveStartDate"], "left_semi")
+        .where(F.abs(F.col("changeRatio")) > threshold)
+        .join(names, PRICE_KEY, "left")
+        .select(
+            "meterId", "currencyCode", "serviceName", "effectiveStartDate", "previousDate",
+            "previousPrice", "newPrice", "changeRatio",
+        )
+    )
+
+
+def snapshot_coverage_trend(snapshot_map: DataFrame) -> DataFrame:
+    """Per snapshot and currency: keys seen, and keys added or dropped since the previous snapshot.
+
+    The previous snapshot is the currency's latest earlier snapshot in the
+    membership. The snapshot order is a tiny table (months x currencies); the
+    key comparison is a keyed outer join between consecutive snapshots.
+    """
+    snaps = snapshot_map.select("snapshotId", "currencyCode").distinct()
+    order = Window.partitionBy("currencyCode").orderBy("snapshotId")
+    pairs = snaps.withColumn("prevSnapshot", F.lag("snapshotId").over(order))
+    rows = snapshot_map.select(*PRICE_KEY, "snapshotId").distinct()
+    current = rows.join(pairs, ["snapshotId", "currencyCode"], "inner")
+    previous = rows.withColumnRenamed("snapshotId", "prevSnapshot").withColumn("_prev", F.lit(True))
+    # keys of each snapshot, matched against the previous snapshot's keys
+    seen = current.join(previous, PRICE_KEY + ["prevSnapshot"], "left")
+    per_snapshot = seen.groupBy("snapshotId", "currencyCode", "prevSnapshot").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("_prev").isNull() & F.col("prevSnapshot").isNotNull(), F.lit(1))).alias("added"),
+        F.count(F.when(F.col("_prev"), F.lit(1))).alias("_kept"),
+    )
+    prev_keys = rows.groupBy("snapshotId", "currencyCode").agg(F.count(F.lit(1)).alias("_prevKeys"))
+    return (
+        per_snapshot.join(
+            prev_keys.withColumnRenamed("snapshotId", "prevSnapshot"), ["prevSnapshot", "currencyCode"], "left"
+        )
+        .select(
+            "snapshotId", "currencyCode", "prevSnapshot", "keys", "added",
+            (F.coalesce("_prevKeys", F.lit(0)) - F.col("_kept")).cast("bigint").alias("dropped"),
+        )
+    )

@@ -205,6 +205,18 @@ def run_ledger_reconcile_job(spark, tables_dir):
     return history.run_ledger_reconcile(c.runs, c.snapshot_map)
 
 
+def price_change_alerts_job(spark, tables_dir, threshold=0.5):
+    return history.price_change_alerts(_cat(spark, tables_dir).prices, threshold)
+
+
+def snapshot_coverage_trend_job(spark, tables_dir):
+    return history.snapshot_coverage_trend(_cat(spark, tables_dir).snapshot_map)
+
+
+def region_price_spread_job(spark, tables_dir):
+    return analytics.region_price_spread(_cat(spark, tables_dir).prices)
+
+
 # Monitoring ----------------------------------------------------------------
 
 def run_progress_job(spark, tables_dir):
