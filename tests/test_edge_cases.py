@@ -194,3 +194,24 @@ def test_snapshot_prices_show_todays_attributes(spark, tmp_path):
     for snap in ["202601", "202602"]:
         rows = views.snapshot_prices(stored, members, snap).collect()
         assert [r.retailPrice for r in rows] == [Decimal("2")]
+
+
+def test_json_export_files(spark, tmp_path):
+    import glob
+    import json
+
+    from pricebook.sources.export import export_current_prices_json
+
+    p = b.prices(spark, [
+        {"meterId": "m1", "effectiveStartDate": D(2026, 1, 1), "retailPrice": None, "location": "x",
+         "productName": "Zürich Süd"},
+        {"meterId": "m2", "effectiveStartDate": D(2026, 2, 1, 6, 30), "retailPrice": Decimal("1.25")},
+    ])
+    out = str(tmp_path / "export")
+    back = export_current_prices_json(p, "USD", out)
+    lines = [l for f in sorted(glob.glob(out + "/part-*")) for l in open(f, encoding="utf-8") if l.strip()]
+    records = sorted((json.loads(l) for l in lines), key=lambda r: r["meterId"])
+    assert [(r["meterId"], r["price"], r["effectiveDate"]) for r in records] == [
+        ("m1", 0.0, "2026-01-01T00:00:00"), ("m2", 1.25, "2026-02-01T06:30:00")]
+    assert "Zürich Süd" in "".join(lines)
+    assert sorted(r.meterId for r in back.collect()) == ["m1", "m2"]
