@@ -28,6 +28,12 @@ def build_session(master: str | None = None, app_name: str = "pricebook", **conf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Large scans: 256 MB input splits and post-shuffle partitions keep task
+        # counts manageable on big tables; adaptive execution shrinks them for
+        # small ones. Shuffle partitions should be set per cluster (for example
+        # a few times the total core count).
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
