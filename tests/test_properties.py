@@ -78,3 +78,43 @@ def test_sql_table_function_equals_dataframe_function(spark, data_dir):
         assert _rows(by_sql) == _rows(by_df.select(*by_sql.columns))
     current = spark.sql("SELECT count(*) FROM v_current_prices").first()[0]
     assert current == views.current_prices(cat.prices).count()
+
+
+def test_approximate_quantiles_within_rank_bounds(spark, data_dir):
+    import math
+
+    from pricebook.functions import name_key
+    from pricebook.plans import analytics
+
+    prices = _cat(spark, data_dir, "sf0.1").prices
+    got = {(r.currencyCode, r.serviceFamily.lower() if r.serviceFamily else None): r
+           for r in analytics.approx_price_quantiles(prices).collect()}
+    cur = views.current_prices(prices).where(F.col("retailPrice") > 0)
+    groups = cur.groupBy("currencyCode", name_key("serviceFamily").alias("k")).agg(
+        F.sort_array(F.collect_list(F.col("retailPrice").cast("double"))).alias("v")
+    ).collect()
+    assert len(groups) == len(got)
+    for g in groups:
+        r = got[(g.currencyCode, g.k)]
+        n = len(g.v)
+        assert r.rows == n
+        for q, value in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            slack = max(0.01 * n, 1)
+            ranks = [i + 1 for i, x in enumerate(g.v) if x == value]
+            assert ranks and any(abs(k - q * n) <= slack for k in ranks), (g.currencyCode, g.k, q)
+            assert math.isfinite(value)
+
+
+def test_approximate_summary_within_bounds(spark, data_dir):
+    from pricebook.plans import analytics
+
+    for folder in ["odd", "sf0.1"]:
+        prices = _cat(spark, data_dir, folder).prices
+        approx = analytics.approx_summary_stats(prices).first()
+        exact = analytics.summary_stats(prices, prices.limit(0).select(
+            F.lit("x").alias("snapshotId"), F.lit("x").alias("currencyCode"),
+            F.col("lastSeenUtc").alias("startedUtc"), F.lit("x").alias("status"))).first()
+        for field in ["totalMeters", "totalServices", "totalRegions"]:
+            a, e = approx[field], exact[field]
+            assert a == e if e < 100 else abs(a - e) <= 0.05 * e
+        assert approx.totalCurrencies == exact.totalCurrencies and approx.lastUpdate == exact.lastUpdate
