@@ -357,7 +357,9 @@ SKETCH_LG_K = 14
 
 
 def _sketch_count(c) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K))
+    # The sketch ignores empty strings, but the empty string is a real name
+    # (a region can be ""); a fixed prefix keeps it countable, NULL stays NULL.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), c), SKETCH_LG_K))
 
 
 def approx_summary_stats(prices: DataFrame) -> DataFrame:
