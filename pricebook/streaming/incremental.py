@@ -102,15 +102,17 @@ class IncrementalIngest:
         typed, health, raw = self._typed_batch(batch)
         self.store.append(item_quarantine(raw), "item_quarantine")
         landed = typed.where(F.col("reason").isNull()).withColumn("batchId", F.lit(batch_id).cast("bigint"))
-        self.store.append(landed, "landed_items")
+        # Partitioned by currency: when the touched keys are small enough to be
+        # broadcast, dynamic partition pruning skips untouched currencies.
+        self.store.append(landed, "landed_items", partition_by=["currencyCode"])
         positions_now = typed.select(
             *RUN_KEY, "rawCurrency", "pageIndex", "itemIndex", "batchIndex", *ITEM_KEY, "reason"
         ).distinct()
-        self.store.append(positions_now, "landed_positions")
+        self.store.append(positions_now, "landed_positions", partition_by=["currencyCode"])
         newly_failed = health.where(F.col("failed")).select(*RUN_KEY).distinct()
         self.store.append(newly_failed, "failed_chains")
 
-        all_landed = self.store.read("landed_items", landed.schema)
+        all_landed = self.store.read("landed_items", landed.schema).select(*landed.columns)
         failed = self.store.read("failed_chains", newly_failed.schema).distinct()
         touched = landed.select("currencyCode", *ITEM_KEY).unionByName(
             all_landed.join(newly_failed, RUN_KEY, "left_semi").select("currencyCode", *ITEM_KEY)
@@ -135,6 +137,7 @@ class IncrementalIngest:
         if self.store.exists("runs"):
             positions = (
                 self.store.read("landed_positions", positions_now.schema)
+                .select(*positions_now.columns)
                 .join(chains, RUN_KEY, "left_semi")
                 .distinct()
             )
