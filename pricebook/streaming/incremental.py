@@ -63,6 +63,9 @@ class IncrementalIngest:
     pages: bool = True
     clock: Callable[[], datetime] = utc_now
 
+    def __post_init__(self) -> None:
+        self._cached: list[DataFrame] = []
+
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
@@ -80,10 +83,12 @@ class IncrementalIngest:
     def _typed_batch(self, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Typed items, chain health and raw items of one micro-batch."""
         if self.pages:
-            decoded = decode_pages(batch)
+            # decoded once per micro-batch; every output below reads this copy
+            decoded = decode_pages(batch).persist()
+            self._cached.append(decoded)
             raw = items_for_ingest(decoded)
             health = chain_health(decoded)
-            self.store.append(feed_page_quarantine(batch), "page_quarantine")
+            self.store.append(feed_page_quarantine(batch, decoded), "page_quarantine")
         else:
             raw = batch
             health = typed_items(batch).select(*RUN_KEY).distinct().withColumn("failed", F.lit(False))
@@ -92,10 +97,12 @@ class IncrementalIngest:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
         batch = batch.persist()
+        self._cached = [batch]
         try:
             self._apply(batch, batch_id)
         finally:
-            batch.unpersist()
+            for frame in self._cached:
+                frame.unpersist()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         now = self.clock()
