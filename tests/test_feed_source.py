@@ -64,3 +64,23 @@ def test_data_source_reads_one_chain_per_currency(spark):
     rows = sorted((r.currencyCode, r.pageIndex) for r in df.collect())
     assert rows == [("EUR", 1), ("EUR", 2), ("USD", 1), ("USD", 2)]
     assert set(df.columns) == {"snapshotId", "currencyCode", "pageIndex", "fetchedUtc", "body"}
+
+
+def test_scheduled_job_lands_and_ingests(spark, tmp_path):
+    from datetime import datetime
+
+    import builders as b
+    from pricebook.plans.ingest import ingest_from_feed
+    from pricebook.sources.store import TableStore
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    spark.sparkContext.addPyFile(os.path.join(here, "feed_fixture.py"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    result = ingest_from_feed(
+        store, b.empty_prices(spark), b.empty_runs(spark), None, datetime(2027, 2, 1, 3),
+        currencies="USD,EUR", fetcher="feed_fixture:dated_fetcher",
+    )
+    runs = {(r.snapshotId, r.currencyCode): (r.status, r.itemCount) for r in result.runs().collect()}
+    assert runs == {("202702", "USD"): ("SUCCEEDED", 2), ("202702", "EUR"): ("SUCCEEDED", 2)}
+    assert sorted((r.meterId, r.currencyCode) for r in result.prices().collect()) == [
+        ("m1", "EUR"), ("m1", "USD"), ("m2", "EUR"), ("m2", "USD")]
