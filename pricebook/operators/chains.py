@@ -53,7 +53,7 @@ def page_chain_check(pages: DataFrame) -> DataFrame:
     from pricebook.session import shared_dir
 
     shared_dir(pages.sparkSession)
-    nodes = page_links(pages).cache()
+    nodes = _checkpoint(page_links(pages))
     present = nodes.select(*CHAIN, F.col("pageIndex").alias("successor"))
     # next(p): the successor when p is readable, links on and the successor exists.
     edges = (
