@@ -8,11 +8,13 @@ tables are the state, so no state store is needed:
 * only the price keys the batch touches are recomputed: their survivor is
   chosen again from all landed items of the key (later snapshot, page and
   batch win; first in a batch wins), so a late page or a replayed batch can
-  never displace a row the order prefers;
+  never displace a row the order prefers; only the touched currencies' state
+  is read and only their price partitions are rewritten;
 * a chain that turns out to hold an unreadable body is retracted: its keys
   fall back to other chains' items or to the stored base row;
-* the new price table is written as a new version; the ledger and membership
-  are updated in the same batch.
+* the touched currency partitions of the price table are written anew and a
+  manifest naming each currency's current folder is committed last; the
+  ledger and membership are updated in the same batch.
 
 Replays are harmless: the same file delivered twice appends identical items,
 and every computation is insensitive to copies. Progress lives in the stream
@@ -36,7 +38,6 @@ from pricebook.operators.membership import new_memberships
 from pricebook.operators.normalize import typed_items
 from pricebook.operators.quality import item_quarantine
 from pricebook.operators.upsert import as_price_rows
-from pricebook.plans.ingest import write_prices
 from pricebook.schemas import (
     FEED_ITEMS_SCHEMA,
     FEED_PAGES_SCHEMA,
@@ -48,7 +49,10 @@ from pricebook.schemas import (
     SNAPSHOT_MAP_SCHEMA,
 )
 from pricebook.sources.pages import chain_health, decode_pages, feed_page_quarantine, items_for_ingest
-from pricebook.sources.store import TableStore
+from pricebook.sources.store import PartitionedTable, TableStore
+
+# Price files are clustered by meter and start date inside each currency.
+_CLUSTER = ["meterId", "effectiveStartDate"]
 
 
 def utc_now() -> datetime:
@@ -70,11 +74,18 @@ class IncrementalIngest:
     def spark(self) -> SparkSession:
         return self.store.spark
 
+    @property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.store, "prices", "currencyCode", PRICES_SCHEMA)
+
     def seed(self, prices: DataFrame, runs: DataFrame | None, snapshot_map: DataFrame | None) -> None:
         """Store the starting tables: the base prices (copies once), ledger and membership."""
         base = prices.select(*PRICE_COLUMNS).distinct()
-        self.store.write_version(base, "base_prices")
-        write_prices(self.store, self.store.read("base_prices", PRICES_SCHEMA))
+        base_path = self.store.write_version(base, "base_prices", partition_by=["currencyCode"])
+        base = self.spark.read.schema(PRICES_SCHEMA).parquet(base_path).select(*PRICE_COLUMNS)
+        # one row per currency: bounded by the currency domain
+        currencies = [r[0] for r in base.select("currencyCode").distinct().collect()]
+        self.table.replace(base, currencies, sort_by=_CLUSTER)
         if runs is not None:
             self.store.write_version(runs.select(*RUN_COLUMNS), "runs")
         if snapshot_map is not None:
@@ -119,8 +130,19 @@ class IncrementalIngest:
         newly_failed = health.where(F.col("failed")).select(*RUN_KEY).distinct()
         self.store.append(newly_failed, "failed_chains")
 
-        all_landed = self.store.read("landed_items", landed.schema).select(*landed.columns)
         failed = self.store.read("failed_chains", newly_failed.schema).distinct()
+        # Currencies are a small domain: the touched ones become literal
+        # partition filters, so only their landed items and prices are read.
+        currencies = sorted(
+            {r[0] for r in landed.select("currencyCode").distinct().collect()}
+            | {r[0] for r in newly_failed.select("currencyCode").distinct().collect()}
+        )
+        if not currencies:
+            return self._close_batch(health, failed, positions_now, landed, now)
+        in_scope = F.col("currencyCode").isin(currencies)
+        all_landed = (
+            self.store.read("landed_items", landed.schema).select(*landed.columns).where(in_scope)
+        )
         touched = landed.select("currencyCode", *ITEM_KEY).unionByName(
             all_landed.join(newly_failed, RUN_KEY, "left_semi").select("currencyCode", *ITEM_KEY)
         ).distinct()
@@ -129,8 +151,8 @@ class IncrementalIngest:
             .join(failed, RUN_KEY, "left_anti")
         )
         fed = as_price_rows(survivors(candidates, per_snapshot=False), now)
-        previous = self.store.read("prices", PRICES_SCHEMA).select(*PRICE_COLUMNS)
-        base = self.store.read("base_prices", PRICES_SCHEMA).select(*PRICE_COLUMNS)
+        previous = self.table.read(currencies)
+        base = self.store.read("base_prices", PRICES_SCHEMA).select(*PRICE_COLUMNS).where(in_scope)
         touched_keys = touched.select(*PRICE_KEY)
         restored = base.join(touched_keys, PRICE_KEY, "left_semi").join(fed.select(*PRICE_KEY), PRICE_KEY, "left_anti")
         merged = (
@@ -138,13 +160,18 @@ class IncrementalIngest:
             .unionByName(fed.select(*PRICE_COLUMNS))
             .unionByName(restored)
         )
-        write_prices(self.store, merged)
+        self.table.replace(merged, currencies, sort_by=_CLUSTER)
+        self._close_batch(health, failed, positions_now, landed, now)
 
+    def _close_batch(self, health, failed, positions_now, landed, now) -> None:
+        """Ledger and membership updates of one micro-batch."""
         chains = health.select(*RUN_KEY).distinct()
         if self.store.exists("runs"):
+            chain_currencies = [r[0] for r in chains.select("currencyCode").distinct().collect()]
             positions = (
                 self.store.read("landed_positions", positions_now.schema)
                 .select(*positions_now.columns)
+                .where(F.col("currencyCode").isin(chain_currencies))
                 .join(chains, RUN_KEY, "left_semi")
                 .distinct()
             )
@@ -161,7 +188,7 @@ class IncrementalIngest:
             self.store.append(new_memberships(existing, good), "snapshot_map")
 
     def prices(self) -> DataFrame:
-        return self.store.read("prices", PRICES_SCHEMA).select(*PRICE_COLUMNS)
+        return self.table.read()
 
     def start(
         self,
