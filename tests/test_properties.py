@@ -17,7 +17,11 @@ def _rows(df):
 
 
 def _cat(spark, data_dir, folder="odd"):
-    return Catalog(spark, os.path.join(data_dir, folder))
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        # the small odd tables are optional; the sf0.01 tables are not
+        path = os.path.join(data_dir, "sf0.01")
+    return Catalog(spark, path)
 
 
 def test_survivors_ignore_input_order_and_partitioning(spark, data_dir):
