@@ -219,12 +219,15 @@ def search_prices(
     if not query:
         rows = rows.where(F.lit(False))
     else:
-        regex = like_to_regex(query.lower())
+        needle = query.lower()
+        if any(ch in needle for ch in "%_["):
+            regex = like_to_regex(needle)
+            match = lambda c: F.lower(c).rlike(regex)
+        else:
+            # plain text: a substring test, cheaper than a regular expression
+            match = lambda c: F.lower(c).contains(needle)
         rows = rows.where(
-            F.lower("productName").rlike(regex)
-            | F.lower("skuName").rlike(regex)
-            | F.lower("serviceName").rlike(regex)
-            | F.lower("meterName").rlike(regex)
+            match("productName") | match("skuName") | match("serviceName") | match("meterName")
         )
     return (
         rows.orderBy(F.col("retailPrice").desc_nulls_last(), F.col("meterId").asc())
