@@ -27,9 +27,12 @@ def name_key(c) -> Column:
 def display_name(c, trim: bool = True) -> Column:
     """Aggregate: the smallest raw spelling of a group.
 
-    With ``trim`` its trailing spaces are removed as well.
+    With ``trim`` its trailing spaces are removed as well. The group's
+    distinct spellings (a handful of case and space variants of one name) are
+    gathered and the smallest taken; unlike ``min`` over strings this keeps
+    the whole aggregation hash-based instead of forcing a sort-based one.
     """
-    smallest = F.min(_col(c))
+    smallest = F.array_min(F.collect_set(_col(c)))
     return F.rtrim(smallest) if trim else smallest
 
 
