@@ -32,8 +32,14 @@ def price_progress(prices: DataFrame) -> DataFrame:
 def recent_prices(prices: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recently seen stored prices."""
     cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "productName", "lastSeenUtc"]
+    # The answer's rows all carry one of the n latest distinct sighting times.
+    # Those few times come from a tiny aggregation (each map task emits its
+    # distinct times); a semi join on them leaves only candidate rows for the
+    # copy removal, instead of shuffling the whole table.
+    latest_times = prices.select("lastSeenUtc").distinct().orderBy(F.col("lastSeenUtc").desc()).limit(n)
+    candidates = prices.select(*cols).join(latest_times, "lastSeenUtc", "left_semi")
     return (
-        distinct_rows(prices.select(*cols))
+        distinct_rows(candidates.select(*cols))
         .orderBy(
             F.col("lastSeenUtc").desc(), F.col("meterId").asc(),
             F.col("effectiveStartDate").asc(), F.col("currencyCode").asc(),

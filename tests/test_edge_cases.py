@@ -232,3 +232,15 @@ def test_store_backed_ingest_rewrites_only_fed_currencies(spark, tmp_path):
     after = price_table(store).manifest()
     assert after["JPY"] == before["JPY"] and after["USD"] != before["USD"]
     assert sorted(r.meterId for r in result.prices().collect()) == ["j0", "u0", "u1"]
+
+
+def test_recent_prices_count_copies_once(spark):
+    from pricebook.plans.monitoring import recent_prices
+
+    newest = {"meterId": "z", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 1, "lastSeenUtc": D(2026, 6, 1)}
+    rows = [newest] * 4 + [
+        {"meterId": f"m{i}", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 1, "lastSeenUtc": D(2026, 1, i + 1)}
+        for i in range(6)
+    ]
+    got = [r.meterId for r in recent_prices(b.prices(spark, rows)).collect()]
+    assert got == ["z", "m5", "m4", "m3", "m2"]
