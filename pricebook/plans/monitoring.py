@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions import name_equals
 from pricebook.plans.views import current_prices, distinct_rows, register_views
-from pricebook.schemas import PRICE_COLUMNS
+from pricebook.schemas import PRICE_COLUMNS, PRICE_KEY
 
 
 def run_progress(runs: DataFrame) -> DataFrame:
@@ -21,9 +21,11 @@ def run_progress(runs: DataFrame) -> DataFrame:
 
 def price_progress(prices: DataFrame) -> DataFrame:
     """One row: distinct stored rows, distinct currencies and the latest sighting."""
-    rows = distinct_rows(prices)
-    return rows.agg(
-        F.count(F.lit(1)).alias("rowCount"),
+    # Rows equal on the price key are copies of one row, so distinct rows are
+    # distinct keys: three columns to deduplicate instead of every column. A
+    # struct is never NULL, so a key with a NULL part still counts.
+    return prices.agg(
+        F.count_distinct(F.struct(*PRICE_KEY)).alias("rowCount"),
         F.count_distinct("currencyCode").alias("currencyCount"),
         F.max("lastSeenUtc").alias("lastSeen"),
     ).select(F.lit("Prices").alias("label"), "rowCount", "currencyCount", "lastSeen")
