@@ -63,7 +63,11 @@ def dedup_across_batches(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE)
 
 def dedup_first_wins(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per write batch and key: the first item and the number of other items dropped."""
-    rows = valid_typed(items.distinct(), batch_size)
+    # copies are whole-row identical, so deduplicating the needed columns suffices
+    rows = valid_typed(items, batch_size).select(
+        "snapshotId", "currencyCode", "rawCurrency", "pageIndex", "batchIndex", "itemIndex",
+        *ITEM_KEY, "retailPrice",
+    ).distinct()
     return rows.groupBy("snapshotId", "currencyCode", "pageIndex", "batchIndex", *ITEM_KEY).agg(
         F.min("itemIndex").alias("itemIndex"),
         F.min_by("retailPrice", F.struct("itemIndex", "rawCurrency")).alias("retailPrice"),
@@ -71,6 +75,18 @@ def dedup_first_wins(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
     )
 
 
+def positions_once(typed: DataFrame) -> DataFrame:
+    """Each landed item position once, with just the columns the counts need.
+
+    Copies of an item are identical, so a hash distinct over these columns
+    removes them, partly before the shuffle.
+    """
+    return typed.select(
+        "snapshotId", "currencyCode", "rawCurrency", "pageIndex", "itemIndex", "batchIndex",
+        *ITEM_KEY, "reason",
+    ).distinct()
+
+
 def chain_counts(typed: DataFrame) -> DataFrame:
     """Per chain (snapshotId, currency): received, quarantined, processed and distinct keys.
 
@@ -102,4 +118,4 @@ def chain_counts(typed: DataFrame) -> DataFrame:
 
 def ingest_counts(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per landed snapshot and currency, the counts the run ledger reports."""
-    return chain_counts(typed_items(items.distinct(), batch_size))
+    return chain_counts(positions_once(typed_items(items, batch_size)))
