@@ -119,3 +119,29 @@ def chain_counts(typed: DataFrame) -> DataFrame:
 def ingest_counts(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Per landed snapshot and currency, the counts the run ledger reports."""
     return chain_counts(positions_once(typed_items(items, batch_size)))
+
+
+def tier_price_ladder(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Price per tier of each tiered price key, as the latest snapshot landed it.
+
+    Tiers of one meter share a price key, so the stored table keeps only one
+    of them; the landed items still hold every tier. For each (currency, key)
+    the latest snapshot that saw it is taken, and per tier the item the
+    batched upsert order prefers. Keys with a single tier are left out.
+    Per-tier and per-key groups are bounded by the tiers of one meter.
+    """
+    valid = valid_typed(items, batch_size)
+    key = ["currencyCode", *ITEM_KEY]
+    latest = valid.groupBy(*key).agg(F.max("snapshotId").alias("snapshotId"))
+    in_latest = valid.join(latest, key + ["snapshotId"], "left_semi")
+    w = Window.partitionBy(*key, "tierMinimumUnits").orderBy(*chain_order())
+    tiers = in_latest.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    per_key = Window.partitionBy(*key)
+    return (
+        tiers.withColumn("tiers", F.count(F.lit(1)).over(per_key))
+        .where(F.col("tiers") >= 2)
+        .select(
+            "currencyCode", "meterId", "effectiveStartDate", "snapshotId", "tierMinimumUnits",
+            "unitPrice", "retailPrice", "tiers",
+        )
+    )

@@ -287,6 +287,10 @@ def dedup_across_batches_job(spark, tables_dir, batch_size=90):
     return dedup.dedup_across_batches(_cat(spark, tables_dir).feed_items, batch_size)
 
 
+def tier_price_ladder_job(spark, tables_dir):
+    return dedup.tier_price_ladder(_cat(spark, tables_dir).feed_items)
+
+
 def ingest_counts_job(spark, tables_dir):
     return dedup.ingest_counts(_cat(spark, tables_dir).feed_items)
 
