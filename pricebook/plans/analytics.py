@@ -433,3 +433,21 @@ def region_price_spread(prices: DataFrame) -> DataFrame:
         "currencyCode", "sku", "regions", "cheapestRegion", "cheapestPrice", "dearestRegion", "dearestPrice",
         (F.col("dearestPrice") / F.col("cheapestPrice")).alias("spreadRatio"),
     )
+
+
+def primary_region_prices(prices: DataFrame) -> DataFrame:
+    """Per currency and service: priced current meters and mean price, all regions vs primary regions.
+
+    A large gap between the two means flags services whose secondary-region
+    meters are priced very differently from their primary region.
+    """
+    cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "serviceName", "isPrimaryMeterRegion"]
+    rows = _priced(current_in(prices, None, cols)).where(F.col("serviceName").isNotNull())
+    primary = F.coalesce(F.col("isPrimaryMeterRegion"), F.lit(False))
+    return rows.groupBy("currencyCode", name_key("serviceName").alias("_k")).agg(
+        display_name("serviceName").alias("serviceName"),
+        F.count("meterId").alias("meters"),
+        F.count(F.when(primary, F.lit(1))).alias("primaryMeters"),
+        mean_as_double("retailPrice").alias("avgPrice"),
+        mean_as_double(F.when(primary, F.col("retailPrice"))).alias("primaryAvgPrice"),
+    ).select("currencyCode", "serviceName", "meters", "primaryMeters", "avgPrice", "primaryAvgPrice")

@@ -213,6 +213,10 @@ def snapshot_coverage_trend_job(spark, tables_dir):
     return history.snapshot_coverage_trend(_cat(spark, tables_dir).snapshot_map)
 
 
+def primary_region_prices_job(spark, tables_dir):
+    return analytics.primary_region_prices(_cat(spark, tables_dir).prices)
+
+
 def region_price_spread_job(spark, tables_dir):
     return analytics.region_price_spread(_cat(spark, tables_dir).prices)
 
