@@ -244,16 +244,19 @@ def search_prices(
 
 def _sku_family_groups(prices: DataFrame, currency: str) -> DataFrame:
     rows = _priced(current_in(prices, currency))
-    return rows.groupBy(
+    groups = rows.groupBy(
         name_key("serviceFamily").alias("_fk"), name_key("skuName").alias("_sk")
     ).agg(
-        F.coalesce(display_name("serviceFamily", trim=False), F.lit("Other")).alias("category"),
+        display_name("serviceFamily", trim=False).alias("_family"),
         F.coalesce(display_name("skuName", trim=False), F.lit("Unknown")).alias("skuFamily"),
         F.count("meterId").alias("meterCount"),
         mean_as_double("retailPrice").alias("avgPrice"),
         to_double(F.min("retailPrice")).alias("minPrice"),
         to_double(F.max("retailPrice")).alias("maxPrice"),
     )
+    # one label per family: its smallest spelling over all of its SKU groups
+    family = F.min("_family").over(Window.partitionBy("_fk"))
+    return groups.withColumn("category", F.coalesce(family, F.lit("Other"))).drop("_family")
 
 
 def sku_family_summary(prices: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
@@ -340,15 +343,18 @@ def cheapest_region_all_skus(prices: DataFrame) -> DataFrame:
         "currencyCode", name_key("skuName").alias("_sk"), name_key("armRegionName").alias("_rk")
     ).agg(
         display_name("skuName").alias("sku"),
-        F.rtrim(F.min("armRegionName")).alias("region"),
+        display_name("armRegionName").alias("region"),
         mean_as_double("retailPrice").alias("avgPrice"),
         F.count("meterId").alias("meterCount"),
     )
     w = Window.partitionBy("currencyCode", "_sk").orderBy(
         F.col("avgPrice").asc(), F.col("region").asc(), F.col("_rk").asc()
     )
+    # the SKU's spelling is the smallest over all its regions, not just the winner's
+    whole_sku = Window.partitionBy("currencyCode", "_sk")
     return (
         means.withColumn("_rn", F.row_number().over(w))
+        .withColumn("sku", F.min("sku").over(whole_sku))
         .where(F.col("_rn") == 1)
         .select("currencyCode", "sku", "region", "avgPrice", "meterCount")
     )
@@ -418,7 +424,7 @@ def region_price_spread(prices: DataFrame) -> DataFrame:
         "currencyCode", name_key("skuName").alias("_sk"), name_key("armRegionName").alias("_rk")
     ).agg(
         display_name("skuName").alias("sku"),
-        F.rtrim(F.min("armRegionName")).alias("region"),
+        display_name("armRegionName").alias("region"),
         mean_as_double("retailPrice").alias("avgPrice"),
     )
     spread = means.groupBy("currencyCode", "_sk").agg(

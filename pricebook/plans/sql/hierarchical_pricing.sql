@@ -1,5 +1,5 @@
 , g AS (
-  SELECT coalesce(min(serviceFamily), 'Other') AS category, coalesce(min(skuName), 'Unknown') AS skuFamily,
+  SELECT coalesce(min(min(serviceFamily)) OVER (PARTITION BY lower(rtrim(serviceFamily, ' '))), 'Other') AS category, coalesce(min(skuName), 'Unknown') AS skuFamily,
          count(DISTINCT meterId) AS meterCount, avg(retailPrice)::DOUBLE AS avgPrice,
          min(retailPrice)::DOUBLE AS minPrice, max(retailPrice)::DOUBLE AS maxPrice
   FROM cur WHERE currencyCode = 'USD' AND retailPrice > 0

@@ -244,3 +244,24 @@ def test_recent_prices_count_copies_once(spark):
     ]
     got = [r.meterId for r in recent_prices(b.prices(spark, rows)).collect()]
     assert got == ["z", "m5", "m4", "m3", "m2"]
+
+
+def test_sku_spelling_is_smallest_over_all_regions(spark):
+    p = b.prices(spark, [
+        {"meterId": "m1", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 1, "skuName": "k4 V3", "armRegionName": "east"},
+        {"meterId": "m2", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 5, "skuName": "K4 v3", "armRegionName": "west"},
+    ])
+    row = analytics.cheapest_region_all_skus(p).first()
+    assert (row.sku, row.region) == ("K4 v3", "east")
+    spread = analytics.region_price_spread(p).first()
+    assert (spread.sku, spread.cheapestRegion, spread.dearestRegion, spread.spreadRatio) == ("K4 v3", "east", "west", 5.0)
+
+
+def test_family_label_is_one_spelling_per_family(spark):
+    p = b.prices(spark, [
+        {"meterId": "m1", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 1, "serviceFamily": "compute", "skuName": "A"},
+        {"meterId": "m2", "effectiveStartDate": D(2026, 1, 1), "retailPrice": 3, "serviceFamily": "Compute", "skuName": "B"},
+    ])
+    assert {r.category for r in analytics.sku_family_summary(p).collect()} == {"Compute"}
+    tree = analytics.hierarchical_pricing(p).collect()
+    assert [(t.name, t.totalMeters, t.avgPrice) for t in tree] == [("Compute", 2, 2.0)]
