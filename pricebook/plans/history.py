@@ -215,3 +215,33 @@ def snapshot_coverage_trend(snapshot_map: DataFrame) -> DataFrame:
             (F.coalesce("_prevKeys", F.lit(0)) - F.col("_kept")).cast("bigint").alias("dropped"),
         )
     )
+
+
+def price_volatility(prices: DataFrame, as_of, days: int = 365) -> DataFrame:
+    """Per currency and service: how often and how far prices changed in the ``days`` before ``as_of``.
+
+    Changes are version-to-version moves (see :func:`price_changes`) whose new
+    version starts in the window; a move to an equal price is not a change.
+    """
+    from pricebook.functions import display_name, name_key
+
+    end = utc_literal(as_of)
+    start = F.timestamp_add("DAY", F.lit(-days), end)
+    moves = price_changes(prices).where(
+        (F.col("effectiveStartDate") > start) & (F.col("effectiveStartDate") <= end)
+    )
+    names = distinct_rows(prices.select(*PRICE_KEY, "serviceName"))
+    changed = F.coalesce(F.col("change") != 0, F.lit(False))
+    return (
+        moves.join(names, PRICE_KEY, "inner")
+        .where(F.col("serviceName").isNotNull())
+        .groupBy("currencyCode", name_key("serviceName").alias("_k"))
+        .agg(
+            display_name("serviceName").alias("serviceName"),
+            F.count(F.lit(1)).alias("newVersions"),
+            F.count(F.when(changed, F.lit(1))).alias("priceChanges"),
+            F.count_distinct(F.when(changed, F.col("meterId"))).alias("metersChanged"),
+            F.avg(F.when(changed, F.abs("changeRatio"))).alias("meanAbsChangeRatio"),
+        )
+        .select("currencyCode", "serviceName", "newVersions", "priceChanges", "metersChanged", "meanAbsChangeRatio")
+    )

@@ -209,6 +209,10 @@ def price_change_alerts_job(spark, tables_dir, threshold=0.5):
     return history.price_change_alerts(_cat(spark, tables_dir).prices, threshold)
 
 
+def price_volatility_job(spark, tables_dir, as_of=DEFAULT_AS_OF, days=365):
+    return history.price_volatility(_cat(spark, tables_dir).prices, as_of, days)
+
+
 def snapshot_coverage_trend_job(spark, tables_dir):
     return history.snapshot_coverage_trend(_cat(spark, tables_dir).snapshot_map)
 
