@@ -245,3 +245,24 @@ def price_volatility(prices: DataFrame, as_of, days: int = 365) -> DataFrame:
         )
         .select("currencyCode", "serviceName", "newVersions", "priceChanges", "metersChanged", "meanAbsChangeRatio")
     )
+
+
+def meter_lifecycle(prices: DataFrame, as_of) -> DataFrame:
+    """Per meter and currency: first and newest start date, versions, and the newest price's state.
+
+    ``futureDated`` marks a newest version that starts after ``as_of`` (an
+    announced change); ``zeroOrMissing`` a newest price that is 0 or NULL,
+    which drops the meter out of every priced view.
+    """
+    rows = distinct_rows(prices.select(*_SERIES, "effectiveStartDate", "retailPrice"))
+    per_series = rows.groupBy(*_SERIES).agg(
+        F.min("effectiveStartDate").alias("firstStart"),
+        F.max("effectiveStartDate").alias("lastStart"),
+        F.count(F.lit(1)).alias("versions"),
+        F.max_by("retailPrice", "effectiveStartDate").alias("currentPrice"),
+    )
+    return per_series.select(
+        *_SERIES, "firstStart", "lastStart", "versions", "currentPrice",
+        (F.col("lastStart") > utc_literal(as_of)).alias("futureDated"),
+        F.coalesce(F.col("currentPrice") == 0, F.lit(True)).alias("zeroOrMissing"),
+    )

@@ -213,6 +213,10 @@ def price_volatility_job(spark, tables_dir, as_of=DEFAULT_AS_OF, days=365):
     return history.price_volatility(_cat(spark, tables_dir).prices, as_of, days)
 
 
+def meter_lifecycle_job(spark, tables_dir, as_of=DEFAULT_FUTURE_AS_OF):
+    return history.meter_lifecycle(_cat(spark, tables_dir).prices, as_of)
+
+
 def snapshot_coverage_trend_job(spark, tables_dir):
     return history.snapshot_coverage_trend(_cat(spark, tables_dir).snapshot_map)
 
