@@ -22,8 +22,8 @@ from pricebook.session import new_run_dir, ship_package
 #: Separators of plain words: space, and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Text bytes taken at once by the array code.
-PIECE_BYTES = 4 << 20
+#: Text bytes and texts taken at once by the array code.
+PIECE_BYTES, PIECE_TEXTS = 4 << 20, 4096
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,6 +76,7 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        stop = min(stop, start + PIECE_TEXTS)
         yield texts.slice(start, stop - start)
         start = stop
 
