@@ -8,10 +8,12 @@ slot with a probability equal to their weighted Jaccard similarity, and the work
 hardly depends on the number of slots.
 
 Search: equal texts count as one from the start. Signatures are cut into bands, and
-texts that agree in a band share a bucket. Each text is first compared with the
-smallest id of its buckets, which joins most copies without comparing all pairs.
-Then only texts of one bucket that are still in different classes are compared.
-Every link is confirmed on the whole texts' bags. Classes are the connected components.
+texts that agree in a band share a bucket. Each text is first compared with the hub
+of its buckets, the text that shares buckets with most others: an original stands
+out so among its copies, and most copies join it without comparing all pairs. Then
+only texts of one bucket that are still in different classes are compared, if their
+sizes and signatures allow the similarity at all. Every link is confirmed on the
+whole texts' bags. Classes are the connected components.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.llm.common import Words, mix, on_workers, pieces, read, runs_of, staged, words_of
@@ -30,9 +32,9 @@ SIMILARITY = 0.8
 #: Slots are BANDS x ROWS; a pair at similarity 0.8 shares no band once in 13,000 times.
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
-#: One bit of each slot, for a first estimate: unlike bits among SLOTS that a pair may have.
-#: A pair at similarity 0.8 has 12 on average and more than 30 less than once in 100,000 times.
-UNLIKE_BITS = 30
+#: Texts left in mixed buckets get a longer signature, one bit a slot, to estimate similarity.
+#: Bits may differ this many standard deviations more than they do on average at the least similarity.
+MARKS, DEVIATIONS = 1024, 4.3
 
 _TEXT_SHIFT = np.uint64(52)
 _SHINGLE_MASK = np.uint64((1 << 52) - 1)
@@ -63,9 +65,9 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return (x >> np.uint64(11)) * 2.0**-53
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts: int) -> np.ndarray:
+def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts: int, slots: int = SLOTS) -> np.ndarray:
     """The earliest point of each slot, for each text; infinite for texts without shingles."""
-    earliest = np.full(texts * SLOTS, np.inf)
+    earliest = np.full(texts * slots, np.inf)
     ranges = 1 + np.ceil(np.log2(np.maximum(times, 1))).astype(np.int64)
     total = np.bincount(text, times, texts)
     of = np.repeat(np.arange(len(text)), ranges)
@@ -74,10 +76,10 @@ def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts:
     below = np.where(number > 0, width, 0)
     text, weight = text[of], times[of]
     seed = mix(shingle[of] * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64))
-    pending, reach = total > 0, np.log(SLOTS) + 3
+    pending, reach = total > 0, np.log(slots) + 3
     while pending.any():
         # all points up to this time: mostly enough to fill every slot; else go on to a later time
-        until = np.where(pending, reach * SLOTS / np.maximum(total, 1), -1.0)
+        until = np.where(pending, reach * slots / np.maximum(total, 1), -1.0)
         live = np.flatnonzero(pending[text])
         time, step = np.zeros(len(live)), 0
         while len(live):
@@ -88,37 +90,49 @@ def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts:
             live, time, draw = live[on], time[on], mix(draw[on] + np.uint64(1))
             level = below[live] + 1 + np.floor(_unit(draw) * width[live])
             inside = level <= weight[live]
-            slot = (mix(draw + np.uint64(1)) % np.uint64(SLOTS)).astype(np.int64)
-            np.minimum.at(earliest, (text[live] * SLOTS + slot)[inside], time[inside])
-        pending &= np.isinf(earliest.reshape(texts, SLOTS)).any(1)
+            slot = (mix(draw + np.uint64(1)) % np.uint64(slots)).astype(np.int64)
+            np.minimum.at(earliest, (text[live] * slots + slot)[inside], time[inside])
+        pending &= np.isinf(earliest.reshape(texts, slots)).any(1)
         reach *= 2
-    return earliest.reshape(texts, SLOTS)
+    return earliest.reshape(texts, slots)
 
 
-def _signed():
-    """A column function: band keys and one bit of each slot of a text; null without words."""
+def _banded():
+    """A column function: band keys and number of shingles of a text; no bands without words."""
 
-    @F.arrow_udf("bands array<long>, low long, high long")
-    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("bands array<long>, shingles long")
+    def banded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            keys, bits = [np.empty((0, BANDS), np.int64)], [np.empty((0, 2), np.int64)]
-            filled = [np.empty(0, bool)]
+            keys, shingles = [np.empty((0, BANDS), np.uint64)], [np.empty(0, np.int64)]
             for piece in pieces(texts):
-                points = signatures(*bags(words_of(piece)), len(piece))
-                values = mix(points.view(np.uint64))
+                text, shingle, times = bags(words_of(piece))
+                values = mix(signatures(text, shingle, times, len(piece)).view(np.uint64))
                 key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(piece), BANDS))
                 for row in range(ROWS):
                     key = mix(key + values[:, row::ROWS])
-                halves = (values & np.uint64(1)).reshape(len(piece), 2, SLOTS // 2)
-                keys.append(key.view(np.int64))
-                bits.append((halves << np.arange(SLOTS // 2, dtype=np.uint64)).sum(2, dtype=np.uint64).view(np.int64))
-                filled.append(np.isfinite(points[:, 0]))
-            key, bit, ok = np.concatenate(keys), np.concatenate(bits), np.concatenate(filled)
-            ends = np.concatenate([[0], np.cumsum(np.where(ok, BANDS, 0))]).astype(np.int32)
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, key[ok].ravel()), *map(pa.array, bit.T)],
-                                             names=["bands", "low", "high"])
+                keys.append(key)
+                shingles.append(np.bincount(text, times, len(piece)).astype(np.int64))
+            key, count = np.concatenate(keys), np.concatenate(shingles)
+            ends = np.concatenate([[0], np.cumsum(np.where(count > 0, BANDS, 0))]).astype(np.int32)
+            bands = pa.ListArray.from_arrays(ends, key[count > 0].view(np.int64).ravel())
+            yield pa.StructArray.from_arrays([bands, pa.array(count)], names=["bands", "shingles"])
 
-    return sign
+    return banded
+
+
+def _marked():
+    """A column function: one bit for each of MARKS slots of a text."""
+
+    @F.arrow_udf("array<long>")
+    def marked(texts: pa.Array) -> pa.Array:
+        rows = [np.empty((0, MARKS // 64), np.uint64)]
+        for piece in pieces(texts):
+            bits = mix(signatures(*bags(words_of(piece)), len(piece), MARKS).view(np.uint64)) & np.uint64(1)
+            rows.append((bits.reshape(len(piece), -1, 64) << np.arange(64, dtype=np.uint64)).sum(2, dtype=np.uint64))
+        marks = np.concatenate(rows).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(marks) + 1, dtype=np.int32) * marks.shape[1], marks.ravel())
+
+    return marked
 
 
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -171,9 +185,13 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _unlike(a: str, b: str):
-    """Unlike bits of two signatures."""
-    return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high"))
+def _may_link(similarity: float) -> Column:
+    """Whether sizes and signatures of rows x and y allow the similarity."""
+    unlike = sum(F.bit_count(F.get("x.marks", F.lit(k)).bitwiseXOR(F.get("y.marks", F.lit(k)))) for k in range(MARKS // 64))
+    share = (1 - similarity) / 2
+    most = MARKS * share + DEVIATIONS * (MARKS * share * (1 - share)) ** 0.5
+    small, large = F.least("x.shingles", "y.shingles"), F.greatest("x.shingles", "y.shingles")
+    return (small >= similarity * large) & (unlike <= most)
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,29 +202,38 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     on_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    signed = staged(docs.where("text is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash"), _signed()("text").alias("s"))
+    signed = staged(docs.where("text is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash"), _banded()("text").alias("s"))
                     .select("doc_id", "hash", "s.*"), "signed")
     copied = staged(signed.groupBy("hash").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "copied")
     copies = staged(signed.select("doc_id", "hash").join(copied, "hash").select("doc_id", "original").where("doc_id != original").distinct(), "copies")
     first = signed.join(copies.select("doc_id"), "doc_id", "left_anti")
 
-    bands = first.select(F.col("doc_id").alias("id"), "low", "high", F.explode("bands").alias("band"))
-    leaders = staged(bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-                     .where("leader != last").drop("last"), "leaders")
-    shared = staged(bands.join(leaders, "band"), "shared")
-    texts = staged(docs.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                   .withColumnRenamed("doc_id", "id"), "texts")
-
-    nearest = shared.where("id != leader").groupBy(F.col("id").alias("b")).agg(F.min("leader").alias("a"))
-    links = staged(_confirmed(nearest, texts, similarity), "confirmed")
+    bands = first.select(F.col("doc_id").alias("id"), "shingles", F.explode("bands").alias("band"))
+    buckets = staged(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    shared = staged(bands.join(buckets, "band"), "shared")
+    # the ids grow with the corpus, so they are not for broadcasting
+    wanted = shared.select(F.col("id").alias("doc_id")).distinct().hint("merge")
+    texts = staged(docs.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "id"), "texts")
+
+    company = staged(shared.groupBy("id").agg(F.sum("n").alias("company")), "company")
+    known = staged(shared.select("id", "band").join(company, "id"), "known")
+    hubs = staged(known.groupBy("band").agg(F.max_by("id", "company").alias("hub"), F.max("company").alias("most")), "hubs")
+    nearest = known.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.max_by("hub", "most").alias("a")).where("a != b")
+    links = staged(_confirmed(staged(nearest, "nearest"), texts, similarity), "confirmed")
     joined = components(links)
     placed = staged(shared.join(joined, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")), "placed")
-    mixed = staged(placed.groupBy("band").agg(F.min("class_id").alias("low_class"), F.max("class_id").alias("high_class"))
-                   .where("low_class != high_class").select("band"), "mixed")
+    mixed = staged(placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                   .where("low != high").select("band"), "mixed")
     open_ = staged(placed.join(mixed, "band", "left_semi"), "open")
+    marks = staged(texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", _marked()("text").alias("marks")), "marks")
+    all_bands = first.select(F.col("doc_id").alias("id"), "bands")
+    open_ = open_.join(staged(marks.join(all_bands.hint("merge"), "id"), "marked"), "id")
+    # a pair that shares several buckets is taken in one of them
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
     pairs = (open_.alias("x").join(open_.alias("y"), "band")
-             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.class_id") != F.col("y.class_id")) & (_unlike("x", "y") <= UNLIKE_BITS))
+             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.class_id") != F.col("y.class_id")) & _may_link(similarity))
+             .where(once)
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     links = links.unionByName(_confirmed(staged(pairs, "pairs"), texts, similarity))
     near = components(links)
