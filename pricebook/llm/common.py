@@ -53,6 +53,16 @@ def fold_of(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def labelled_sample(labels: DataFrame, label: str, rows: int, value: int | None = None) -> DataFrame:
+    """(doc_id, label) of at most ``rows`` labelled documents, in hash order.
+
+    A bounded table for broadcasting to the documents, so that only sampled texts move.
+    """
+    chosen = F.col(label).isin(0, 1) if value is None else F.col(label) == value
+    known = labels.where(chosen & F.col("doc_id").isNotNull()).select("doc_id", label).distinct()
+    return F.broadcast(known.orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id", label).limit(rows))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

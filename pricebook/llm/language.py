@@ -89,7 +89,7 @@ def fit(docs: DataFrame) -> LanguageModel:
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id")
     known = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang")
     chosen = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= ROWS_PER_LANGUAGE)
-    sample = docs.select("doc_id", "lang", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     fold = _lower_bytes()
 
     def counted(symbols: np.ndarray, packs: int):

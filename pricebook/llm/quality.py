@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import fold_of, on_workers, read
+from pricebook.llm.common import fold_of, labelled_sample, on_workers, read
 
 #: Labelled passages for each dictionary, and their length in characters.
 PASSAGES, PASSAGE_CHARS = 2500, 2000
@@ -96,17 +96,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     costs the same at any corpus size. Without labels of both kinds every text scores 0.5.
     """
     on_workers(docs.sparkSession)
-    known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
-    rows = docs.where("length(text) > 0").select("doc_id", "text").join(known, "doc_id")
+    known = [labelled_sample(labels, "quality", 2 * PASSAGES, value) for value in (0, 1)]
+    filled = docs.where("length(text) > 0").select("doc_id", "text")
     place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
-    passages = rows.select("quality", F.xxhash64("doc_id").alias("turn"),
-                           F.substring("text", (place + 1).cast("int"), F.lit(PASSAGE_CHARS)).alias("passage"))
-    chosen = {q: [r.passage.encode() for r in passages.where(F.col("quality") == q).orderBy("turn", "passage")
-                  .limit(PASSAGES).collect()] for q in (0, 1)}
+    passage = F.substring("text", (place + 1).cast("int"), F.lit(PASSAGE_CHARS)).alias("passage")
+    turn = F.xxhash64("doc_id")
+    chosen = [[r.passage.encode() for r in filled.join(k, "doc_id").select(turn.alias("turn"), passage)
+               .orderBy("turn", "passage").limit(PASSAGES).collect()] for k in known]
     if not (chosen[0] and chosen[1]):
         return QualityModel(b"", b"", (0.0,) * 6, 0.5)
     good, bad = _dictionary(chosen[1]), _dictionary(chosen[0])
-    sample = rows.orderBy(F.xxhash64("doc_id", F.lit(11)), "doc_id").limit(CURVE_ROWS)
+    sample = filled.join(labelled_sample(labels, "quality", CURVE_ROWS), "doc_id")
     measured = sample.select("quality", _sized(good, bad)("text").alias("size")).select("quality", "size.*")
     sizes = np.array(measured.collect(), float).reshape(-1, 4)
     share = float(sizes[:, 0].mean()) if len(sizes) else 0.5

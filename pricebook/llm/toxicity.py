@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import on_workers, read
+from pricebook.llm.common import labelled_sample, on_workers, read
 
 #: Labelled documents to learn from, of each label.
 TOXIC_ROWS, HARMLESS_ROWS = 4000, 8000
@@ -101,10 +101,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     or without harmless labelled rows no document is toxic.
     """
     on_workers(docs.sparkSession)
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    turn = [F.xxhash64("doc_id", F.lit(5)), F.col("doc_id")]
-    chosen = [known.where(F.col("toxic") == t).orderBy(*turn).limit(n) for t, n in ((1, TOXIC_ROWS), (0, HARMLESS_ROWS))]
-    sample = docs.select("doc_id", "text").join(chosen[0].unionAll(chosen[1]), "doc_id")
+    toxic, harmless = (labelled_sample(labels, "toxic", n, t) for t, n in ((1, TOXIC_ROWS), (0, HARMLESS_ROWS)))
+    sample = docs.select("doc_id", "text").join(F.broadcast(toxic.unionAll(harmless)), "doc_id")
     table = _word_table(sample)
     common = table.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
     got = table.join(common.select("word"), "word").toArrow()
