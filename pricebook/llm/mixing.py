@@ -3,8 +3,8 @@
 Sources share a budget of words by weight; none may take more than twice its own
 words. What a source takes beyond whole repeats is a subset-sum problem. It is
 solved on the number of documents of each exact length, not on documents: every
-length gives its even share, and bounded-knapsack dynamic programming over the
-lengths left fills the remaining gap, which is smaller than the longest document.
+length gives its even share until about the longest document's length is missing,
+and bounded-knapsack dynamic programming over the documents left fills that gap.
 The documents of each length are then drawn in the order of a seeded hash.
 """
 
@@ -47,7 +47,8 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     order = np.argsort(lengths)
     take = np.zeros(len(lengths), np.int64)
     total = int((lengths * counts).sum())
-    carry, share = 0.0, min(budget / total, 1.0) if total else 0.0
+    even = budget - int(lengths.max()) if len(lengths) else 0
+    carry, share = 0.0, min(max(even, 0) / total, 1.0) if total else 0.0
     for i in order:
         carry += share * int(lengths[i]) * int(counts[i])
         take[i] = min(int(counts[i]), int(carry // lengths[i]))

@@ -132,7 +132,7 @@ def _fit_words(docs: np.ndarray, toxic: np.ndarray, words: pa.ChunkedArray, time
 def grade(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """``docs`` with ``severity`` (expected grade) and ``toxic``; columns of these names are replaced.
 
-    A null or empty text has no features and gets the severity of a text without telling words.
+    A text is only toxic by its words: one without features, as null and empty texts, never is.
     """
     on_workers(docs.sparkSession)
 
@@ -142,8 +142,9 @@ def grade(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM)
         for texts in batches:
             x = [sum(weight(w, 0.0) * (amount[k] if k < 1000 else _amount(k)) for w, k in words_in(t.as_py()).items())
                  for t in texts]
-            above = _sigmoid(np.array(x, float)[:, None] - np.array(model.thresholds))
-            yield pa.StructArray.from_arrays([pa.array(above.sum(1)), pa.array(above[:, 0] >= toxic_from)], names=["severity", "toxic"])
+            x = np.array(x, float)
+            above = _sigmoid(x[:, None] - np.array(model.thresholds))
+            yield pa.StructArray.from_arrays([pa.array(above.sum(1)), pa.array((above[:, 0] >= toxic_from) & (x > 0))], names=["severity", "toxic"])
 
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("severity", "toxic")]
     return docs.select(*own, graded("text").alias("_grade")).select(
