@@ -78,8 +78,3 @@ def utc_literal(value) -> Column:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
     return F.lit(value).cast("timestamp_ntz")
-
-
-def snapshot_id_of(ts) -> Column:
-    """Snapshot id of an instant: its UTC month as ``yyyyMM``."""
-    return F.date_format(_col(ts), "yyyyMM")

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from pricebook.functions import currency_code, parse_feed_date
 from pricebook.schemas import ATTRIBUTE_COLUMNS, DEFAULT_BATCH_SIZE
 
-NORMALIZED_COLUMNS = (
-    ["snapshotId", "pageIndex", "itemIndex", "meterId", "effectiveStartDate", "currencyCode"]
-    + ATTRIBUTE_COLUMNS
-)
-
 
 def invalid_reason(meter_id="meterId", date_text="effectiveStartDate") -> Column:
     """Why an item cannot be stored, or NULL when it can: the first rule that applies."""
@@ -68,4 +63,4 @@ def typed_items(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataF
     )
 
 
-__all__ = ["NORMALIZED_COLUMNS", "invalid_reason", "normalize_items", "typed_items"]
+__all__ = ["invalid_reason", "normalize_items", "typed_items"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.plans.views import current_in, distinct_rows, latest_versions
+from pricebook.functions import display_name, name_key
 from pricebook.functions.dates import utc_literal
 from pricebook.functions.money import price_difference
 from pricebook.schemas import PRICE_KEY
@@ -153,6 +154,26 @@ def run_ledger_reconcile(runs: DataFrame, snapshot_map: DataFrame) -> DataFrame:
     )
 
 
+def service_catalog_growth(snapshot_map: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per snapshot and service: meters seen for the first time in that snapshot.
+
+    A meter with several service names there counts once under each; one
+    without any counts under NULL.
+    """
+    first = snapshot_map.groupBy("meterId").agg(F.min("snapshotId").alias("snapshotId"))
+    seen = snapshot_map.join(first, ["meterId", "snapshotId"], "left_semi")
+    named = distinct_rows(prices.select(*PRICE_KEY, name_key("serviceName").alias("_k")))
+    meters = seen.join(named, PRICE_KEY, "left").select("snapshotId", "meterId", "_k").distinct()
+    # the marker row of a meter counts only where it has no named one
+    marked = meters.groupBy("snapshotId", "meterId").agg(F.count("_k").alias("_n")).where(F.col("_n") == 0)
+    rows = meters.where(F.col("_k").isNotNull()).unionByName(
+        marked.select("snapshotId", "meterId", F.lit(None).cast("string").alias("_k")))
+    counts = rows.groupBy("snapshotId", "_k").agg(F.count(F.lit(1)).alias("newMeters"))
+    spelling = prices.where(F.col("serviceName").isNotNull()).groupBy(name_key("serviceName").alias("_k")).agg(
+        display_name("serviceName").alias("serviceName"))
+    return counts.join(spelling, "_k", "left").select("snapshotId", "serviceName", "newMeters")
+
+
 __all__ = [
     "currency_coverage",
     "currency_price_ratio",
@@ -160,6 +181,7 @@ __all__ = [
     "price_changes",
     "prices_as_of",
     "run_ledger_reconcile",
+    "service_catalog_growth",
     "snapshot_diff",
     "stale_prices",
 ]
@@ -223,8 +245,6 @@ def price_volatility(prices: DataFrame, as_of, days: int = 365) -> DataFrame:
     Changes are version-to-version moves (see :func:`price_changes`) whose new
     version starts in the window; a move to an equal price is not a change.
     """
-    from pricebook.functions import display_name, name_key
-
     end = utc_literal(as_of)
     start = F.timestamp_add("DAY", F.lit(-days), end)
     moves = price_changes(prices).where(

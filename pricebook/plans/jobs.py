@@ -192,6 +192,11 @@ def future_dated_prices_job(spark, tables_dir, as_of=DEFAULT_FUTURE_AS_OF):
     return history.future_dated_prices(_cat(spark, tables_dir).prices, as_of)
 
 
+def service_catalog_growth_job(spark, tables_dir):
+    c = _cat(spark, tables_dir)
+    return history.service_catalog_growth(c.snapshot_map, c.prices)
+
+
 def currency_coverage_job(spark, tables_dir):
     return history.currency_coverage(_cat(spark, tables_dir).prices)
 
@@ -406,12 +411,6 @@ def _read_prices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRICES_SCHEMA).parquet(path).select(*PRICE_COLUMNS)
 
 
-def snapshot_membership_of(spark, tables_dir) -> DataFrame:
-    """The membership table with the landed items' keys appended, as a plan only."""
-    c = _cat(spark, tables_dir)
-    return _snapshot_membership(c.snapshot_map, dedup.valid_typed(c.feed_items))
-
-
 # Streaming -----------------------------------------------------------------
 # ``source_path`` is the folder (or file pattern) where landed files arrive;
 # by default the stored table itself, streamed as one batch.

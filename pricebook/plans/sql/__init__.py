@@ -13,7 +13,7 @@ from importlib import resources
 
 # Shared prefixes: current rows over distinct prices, and typed landed items.
 _PREFIX_OF = {
-    "_current": ("p", "cur", "latest"),
+    "_current": ("p", "cur"),
     "_items": ("t", "v"),
     "_survivor_items": ("stored",),
     "_pages": ("pi", "vi", "chains"),

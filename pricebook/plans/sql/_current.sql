@@ -1,7 +1,3 @@
--- shared prefix: distinct stored rows and the current row per meter and currency
+-- shared prefix: distinct stored rows, and the newest of them per meter and currency
 WITH p AS (SELECT DISTINCT * FROM prices),
-latest AS (SELECT meterId, currencyCode, max(effectiveStartDate) AS d FROM p GROUP BY meterId, currencyCode),
-cur AS (
-  SELECT p.* FROM p JOIN latest l
-    ON p.meterId = l.meterId AND p.currencyCode = l.currencyCode AND p.effectiveStartDate = l.d
-)
+cur AS (SELECT DISTINCT ON (meterId, currencyCode) * FROM p ORDER BY meterId, currencyCode, effectiveStartDate DESC)

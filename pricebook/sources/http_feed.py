@@ -7,13 +7,16 @@ so the source plans one input partition per currency and the currencies run
 in parallel. Pages are landed as raw text; decoding happens later in Spark,
 so a task retry never re-reads a feed that has moved on.
 
-Requests that fail or answer 429 are retried after ``min(2 ** attempt, 60)``
-seconds, five attempts by default. The fetcher is injectable (option
+Requests that fail, and answers 429, 500, 502, 503 and 504, are retried after 2, 4,
+8 and so on up to 60 seconds, five attempts by default. A page that still cannot be
+fetched lands with an empty body: its chain is then recorded as failed, and the other
+currencies go on. The fetcher is injectable (option
 ``fetcher`` = ``module:function`` returning a callable ``url -> (status,
 body)``), so tests and replays need no network.
 
 Options: ``endpoint``, ``api_version``, ``currencies`` (comma list),
-``attempts``, ``timeout`` and ``fetcher``.
+``attempts``, ``timeout``, ``quoted`` (whether the currency in the first URL has quotes)
+and ``fetcher``.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ DEFAULT_API_VERSION = "2023-01-01-preview"
 DEFAULT_ATTEMPTS = 5
 DEFAULT_TIMEOUT_S = 120
 BACKOFF_CAP_S = 60
-RETRY_STATUS = 429
+RETRY_STATUS = frozenset({429, 500, 502, 503, 504})
 
 LANDED_PAGE_SCHEMA = StructType(
     [
@@ -55,23 +58,21 @@ class FeedError(RuntimeError):
     """A page could not be fetched within the allowed attempts."""
 
 
-def build_api_url(endpoint: str, api_version: str, currency: str, next_page_link: str | None = None) -> str:
-    """URL of a currency's first page, or the next-page link as given."""
-    if next_page_link:
-        return next_page_link
-    query = urllib.parse.urlencode({"api-version": api_version, "currencyCode": f"'{currency}'"}, safe="'")
-    return f"{endpoint}?{query}"
+def first_page_url(endpoint: str, api_version: str, currency: str, quoted: bool = True) -> str:
+    """Where a currency's chain starts; some endpoints want the code without quotes."""
+    code = f"'{currency}'" if quoted else currency
+    return f"{endpoint}?{urllib.parse.urlencode({'api-version': api_version, 'currencyCode': code}, safe=chr(39))}"
 
 
 def backoff_seconds(attempt: int) -> float:
-    """Wait before retry ``attempt`` (0-based): doubling, capped at a minute."""
-    return float(min(2 ** attempt, BACKOFF_CAP_S))
+    """Wait after failed attempt ``attempt`` (0-based): 2 seconds, doubling, capped at a minute."""
+    return float(min(2 ** (attempt + 1), BACKOFF_CAP_S))
 
 
 def fetch_with_retry(
     fetch: Fetcher, url: str, attempts: int = DEFAULT_ATTEMPTS, sleep: Callable[[float], None] = time.sleep
 ) -> str:
-    """Fetch ``url``, retrying request errors and 429 answers with back-off."""
+    """Fetch ``url``, retrying request errors and temporary error answers with back-off."""
     last: str = ""
     for attempt in range(attempts):
         try:
@@ -79,8 +80,8 @@ def fetch_with_retry(
         except (OSError, urllib.error.URLError) as exc:
             last = f"{type(exc).__name__}: {exc}"
         else:
-            if status == RETRY_STATUS:
-                last = "429 Too Many Requests"
+            if status in RETRY_STATUS:
+                last = f"HTTP {status}"
             elif 200 <= status < 300:
                 return body
             else:
@@ -112,10 +113,14 @@ def load_fetcher(options: dict) -> Fetcher:
     return getattr(importlib.import_module(module), attr)(options)
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def next_link(body: str) -> str | None:
     """The page's NextPageLink, or None when it has none or is unreadable."""
     try:
-        page = json.loads(body)
+        page = json.loads(body, parse_constant=_no_constant)
     except ValueError:
         return None
     return page.get("NextPageLink") if isinstance(page, dict) else None
@@ -125,12 +130,16 @@ def walk_chain(fetch: Fetcher, first_url: str, attempts: int, sleep=time.sleep)
     """(pageIndex, url, body) of each page of one chain, in link order.
 
     The walk stops at an empty link, an unreadable page or a link already
-    visited, so a looping feed cannot run forever.
+    visited, so a looping feed cannot run forever. A page that cannot be
+    fetched has an empty body, which no reader takes for a page.
     """
     url, index, seen = first_url, 1, set()
     while url and url not in seen:
         seen.add(url)
-        body = fetch_with_retry(fetch, url, attempts, sleep)
+        try:
+            body = fetch_with_retry(fetch, url, attempts, sleep)
+        except FeedError:
+            body = ""
         yield index, url, body
         url = next_link(body)
         index += 1
@@ -153,10 +162,11 @@ class PagedFeedReader(DataSourceReader):
     def read(self, partition: CurrencyPartition):
         fetch = load_fetcher(self.options)
         attempts = int(self.options.get("attempts", DEFAULT_ATTEMPTS))
-        first = build_api_url(
+        first = first_page_url(
             self.options.get("endpoint", DEFAULT_ENDPOINT),
             self.options.get("api_version", DEFAULT_API_VERSION),
             partition.currency,
+            self.options.get("quoted", "true").lower() == "true",
         )
         for index, url, body in walk_chain(fetch, first, attempts):
             yield (partition.currency, index, url, datetime.now(timezone.utc).replace(tzinfo=None), body)

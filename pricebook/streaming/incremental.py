@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricebook.operators.dedup import ITEM_KEY, chain_counts, survivors
-from pricebook.operators.ledger import RUN_COLUMNS, chain_outcomes, record_chain_runs
+from pricebook.operators.ledger import RUN_COLUMNS, chain_outcomes, record_chain_runs, run_expire_hung
 from pricebook.operators.membership import new_memberships
 from pricebook.operators.normalize import typed_items
 from pricebook.operators.quality import item_quarantine
@@ -99,7 +99,7 @@ class IncrementalIngest:
             self._cached.append(decoded)
             raw = items_for_ingest(decoded)
             health = chain_health(decoded)
-            self.store.append(feed_page_quarantine(batch, decoded), "page_quarantine")
+            self.store.add(feed_page_quarantine(batch, decoded), "page_quarantine")
         else:
             raw = batch
             health = typed_items(batch).select(*RUN_KEY).distinct().withColumn("failed", F.lit(False))
@@ -118,15 +118,14 @@ class IncrementalIngest:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         now = self.clock()
         typed, health, raw = self._typed_batch(batch)
-        self.store.append(item_quarantine(raw), "item_quarantine")
+        self.store.add(item_quarantine(raw), "item_quarantine")
         landed = typed.where(F.col("reason").isNull()).withColumn("batchId", F.lit(batch_id).cast("bigint"))
-        # Partitioned by currency: when the touched keys are small enough to be
-        # broadcast, dynamic partition pruning skips untouched currencies.
-        self.store.append(landed, "landed_items", partition_by=["currencyCode"])
+        # sorted by currency, so that filters on touched currencies skip the other row groups
+        self.store.append(landed.sortWithinPartitions("currencyCode"), "landed_items")
         positions_now = typed.select(
             *RUN_KEY, "rawCurrency", "pageIndex", "itemIndex", "batchIndex", *ITEM_KEY, "reason"
         ).distinct()
-        self.store.append(positions_now, "landed_positions", partition_by=["currencyCode"])
+        self.store.append(positions_now.sortWithinPartitions("currencyCode"), "landed_positions")
         newly_failed = health.where(F.col("failed")).select(*RUN_KEY).distinct()
         self.store.append(newly_failed, "failed_chains")
 
@@ -181,7 +180,7 @@ class IncrementalIngest:
             )
             outcomes = chain_outcomes(status.join(counts.select(*RUN_KEY, "itemsProcessed"), RUN_KEY, "left"))
             runs = self.store.read("runs", RUNS_SCHEMA)
-            self.store.write_version(record_chain_runs(runs, outcomes, now, now).select(*RUN_COLUMNS), "runs")
+            self.store.write_version(record_chain_runs(run_expire_hung(runs, now), outcomes, now, now).select(*RUN_COLUMNS), "runs")
         good = landed.join(failed, RUN_KEY, "left_anti")
         if self.store.exists("snapshot_map"):
             existing = self.store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)

@@ -9,7 +9,7 @@ import pytest
 from pricebook.sources.http_feed import (
     FeedError,
     backoff_seconds,
-    build_api_url,
+    first_page_url,
     fetch_with_retry,
     land_feed,
     walk_chain,
@@ -17,13 +17,14 @@ from pricebook.sources.http_feed import (
 
 
 def test_first_url_and_next_link():
-    url = build_api_url("https://feed.example.invalid/prices", "2023-01-01-preview", "EUR")
+    url = first_page_url("https://feed.example.invalid/prices", "2023-01-01-preview", "EUR")
     assert url == "https://feed.example.invalid/prices?api-version=2023-01-01-preview&currencyCode='EUR'"
-    assert build_api_url("e", "v", "EUR", "https://next") == "https://next"
+    assert first_page_url("e", "v", "EUR", quoted=False) == "e?api-version=v&currencyCode=EUR"
 
 
-def test_retry_after_429_waits_once():
-    answers = iter([(429, ""), (200, "{}")])
+@pytest.mark.parametrize("status", [429, 500, 502, 503, 504])
+def test_retry_after_temporary_error_waits_once(status):
+    answers = iter([(status, ""), (200, "{}")])
     calls, waits = [], []
 
     def fetch(url):
@@ -31,7 +32,7 @@ def test_retry_after_429_waits_once():
         return next(answers)
 
     assert fetch_with_retry(fetch, "u", sleep=waits.append) == "{}"
-    assert len(calls) == 2 and waits == [1.0]
+    assert len(calls) == 2 and waits == [2.0]
 
 
 def test_gives_up_after_all_attempts():
@@ -42,10 +43,15 @@ def test_gives_up_after_all_attempts():
 
     with pytest.raises(FeedError):
         fetch_with_retry(fetch, "u", attempts=5, sleep=waits.append)
-    assert waits == [1.0, 2.0, 4.0, 8.0]
+    assert waits == [2.0, 4.0, 8.0, 16.0]
     assert backoff_seconds(10) == 60.0
 
 
+def test_unfetched_page_lands_empty_and_ends_the_walk():
+    bodies = {"p1": (200, '{"NextPageLink": "p2"}'), "p2": (404, "")}
+    assert list(walk_chain(bodies.get, "p1", attempts=1)) == [(1, "p1", '{"NextPageLink": "p2"}'), (2, "p2", "")]
+
+
 def test_walk_follows_links_and_stops_on_loops():
     bodies = {
         "p1": json.dumps({"Items": [{"meterId": "a"}], "NextPageLink": "p2"}),
