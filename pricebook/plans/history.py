@@ -26,16 +26,19 @@ def prices_as_of(prices: DataFrame, as_of) -> DataFrame:
     return latest_versions(rows, AS_OF_COLUMNS)
 
 
-def price_changes(prices: DataFrame) -> DataFrame:
-    """Version-to-version price changes per meter and currency.
+def _moves(prices: DataFrame, *carried: str) -> DataFrame:
+    """Each version with the one before it, whether it is the newest, and the ``carried`` columns.
 
     Copies are removed first (partial hash distinct before the shuffle); a
-    series then holds at most one row per start date for the lag window.
+    series then holds at most one row per start date for the window.
     """
     w = Window.partitionBy(*_SERIES).orderBy("effectiveStartDate")
-    rows = distinct_rows(prices.select(*_SERIES, "effectiveStartDate", "retailPrice"))
-    lagged = rows.withColumn("previousDate", F.lag("effectiveStartDate").over(w)).withColumn(
-        "previousPrice", F.lag("retailPrice").over(w)
+    rows = distinct_rows(prices.select(*_SERIES, "effectiveStartDate", "retailPrice", *carried))
+    lagged = rows.select(
+        "*",
+        F.lag("effectiveStartDate").over(w).alias("previousDate"),
+        F.lag("retailPrice").over(w).alias("previousPrice"),
+        F.lead("effectiveStartDate").over(w).isNull().alias("newest"),
     )
     ratio = F.when(
         F.col("previousPrice") != 0,
@@ -46,12 +49,20 @@ def price_changes(prices: DataFrame) -> DataFrame:
         .select(
             "meterId", "currencyCode", "effectiveStartDate", "previousDate", "previousPrice",
             F.col("retailPrice").alias("newPrice"),
-            price_difference("retailPrice", "previousPrice").alias("change"),
+            price_difference("retailPrice", "previousPrice").alias("change"), "newest", *carried,
         )
         .withColumn("changeRatio", ratio)
     )
 
 
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Version-to-version price changes per meter and currency."""
+    return _moves(prices).select(
+        "meterId", "currencyCode", "effectiveStartDate", "previousDate", "previousPrice", "newPrice",
+        "change", "changeRatio",
+    )
+
+
 def snapshot_diff(
     snapshot_map: DataFrame, from_snapshot: str, to_snapshot: str, currency: str | None = None
 ) -> DataFrame:
@@ -193,13 +204,9 @@ def price_change_alerts(prices: DataFrame, threshold: float = 0.5) -> DataFrame:
     Useful to spot conversion or data-entry errors right after an ingest:
     only each series' newest version is checked.
     """
-    changes = price_changes(prices)
-    latest = prices.groupBy(*_SERIES).agg(F.max("effectiveStartDate").alias("effectiveStartDate"))
-    names = distinct_rows(prices.select(*PRICE_KEY, "serviceName"))
     return (
-        changes.join(latest, _SERIES + ["effectiveStartDate"], "left_semi")
-        .where(F.abs(F.col("changeRatio")) > threshold)
-        .join(names, PRICE_KEY, "left")
+        _moves(prices, "serviceName")
+        .where(F.col("newest") & (F.abs(F.col("changeRatio")) > threshold))
         .select(
             "meterId", "currencyCode", "serviceName", "effectiveStartDate", "previousDate",
             "previousPrice", "newPrice", "changeRatio",
@@ -211,31 +218,24 @@ def snapshot_coverage_trend(snapshot_map: DataFrame) -> DataFrame:
     """Per snapshot and currency: keys seen, and keys added or dropped since the previous snapshot.
 
     The previous snapshot is the currency's latest earlier snapshot in the
-    membership. The snapshot order is a tiny table (months x currencies); the
-    key comparison is a keyed outer join between consecutive snapshots.
+    membership. Every key looks up the snapshot that saw it last before; counts by
+    that snapshot (months x months per currency) then hold all that is asked.
     """
-    snaps = snapshot_map.select("snapshotId", "currencyCode").distinct()
+    last_seen = F.lag("snapshotId").over(Window.partitionBy(*PRICE_KEY).orderBy("snapshotId"))
+    seen = snapshot_map.select(*PRICE_KEY, "snapshotId").distinct().withColumn("lastSeen", last_seen)
+    counts = seen.groupBy("snapshotId", "currencyCode", "lastSeen").agg(F.count(F.lit(1)).alias("n"))
+    by_last = F.collect_list(F.when(F.col("lastSeen").isNotNull(), F.struct("lastSeen", "n")))
     order = Window.partitionBy("currencyCode").orderBy("snapshotId")
-    pairs = snaps.withColumn("prevSnapshot", F.lag("snapshotId").over(order))
-    rows = snapshot_map.select(*PRICE_KEY, "snapshotId").distinct()
-    current = rows.join(pairs, ["snapshotId", "currencyCode"], "inner")
-    previous = rows.withColumnRenamed("snapshotId", "prevSnapshot").withColumn("_prev", F.lit(True))
-    # keys of each snapshot, matched against the previous snapshot's keys
-    seen = current.join(previous, PRICE_KEY + ["prevSnapshot"], "left")
-    per_snapshot = seen.groupBy("snapshotId", "currencyCode", "prevSnapshot").agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count(F.when(F.col("_prev").isNull() & F.col("prevSnapshot").isNotNull(), F.lit(1))).alias("added"),
-        F.count(F.when(F.col("_prev"), F.lit(1))).alias("_kept"),
+    snapshots = counts.groupBy("snapshotId", "currencyCode").agg(
+        F.sum("n").alias("keys"), F.map_from_entries(by_last).alias("_byLast")
     )
-    prev_keys = rows.groupBy("snapshotId", "currencyCode").agg(F.count(F.lit(1)).alias("_prevKeys"))
-    return (
-        per_snapshot.join(
-            prev_keys.withColumnRenamed("snapshotId", "prevSnapshot"), ["prevSnapshot", "currencyCode"], "left"
-        )
-        .select(
-            "snapshotId", "currencyCode", "prevSnapshot", "keys", "added",
-            (F.coalesce("_prevKeys", F.lit(0)) - F.col("_kept")).cast("bigint").alias("dropped"),
-        )
+    kept = F.coalesce(F.try_element_at("_byLast", F.col("prevSnapshot")), F.lit(0))
+    return snapshots.select(
+        "*", F.lag("snapshotId").over(order).alias("prevSnapshot"), F.lag("keys", 1, 0).over(order).alias("_prevKeys")
+    ).select(
+        "snapshotId", "currencyCode", "prevSnapshot", "keys",
+        F.when(F.col("prevSnapshot").isNull(), F.lit(0)).otherwise(F.col("keys") - kept).cast("bigint").alias("added"),
+        (F.col("_prevKeys") - kept).cast("bigint").alias("dropped"),
     )
 
 
@@ -247,14 +247,12 @@ def price_volatility(prices: DataFrame, as_of, days: int = 365) -> DataFrame:
     """
     end = utc_literal(as_of)
     start = F.timestamp_add("DAY", F.lit(-days), end)
-    moves = price_changes(prices).where(
+    moves = _moves(prices, "serviceName").where(
         (F.col("effectiveStartDate") > start) & (F.col("effectiveStartDate") <= end)
     )
-    names = distinct_rows(prices.select(*PRICE_KEY, "serviceName"))
     changed = F.coalesce(F.col("change") != 0, F.lit(False))
     return (
-        moves.join(names, PRICE_KEY, "inner")
-        .where(F.col("serviceName").isNotNull())
+        moves.where(F.col("serviceName").isNotNull())
         .groupBy("currencyCode", name_key("serviceName").alias("_k"))
         .agg(
             display_name("serviceName").alias("serviceName"),

@@ -34,12 +34,11 @@ def price_progress(prices: DataFrame) -> DataFrame:
 def recent_prices(prices: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recently seen stored prices."""
     cols = ["meterId", "currencyCode", "effectiveStartDate", "retailPrice", "productName", "lastSeenUtc"]
-    # The answer's rows all carry one of the n latest distinct sighting times.
-    # Those few times come from a tiny aggregation (each map task emits its
-    # distinct times); a semi join on them leaves only candidate rows for the
-    # copy removal, instead of shuffling the whole table.
-    latest_times = prices.select("lastSeenUtc").distinct().orderBy(F.col("lastSeenUtc").desc()).limit(n)
-    candidates = prices.select(*cols).join(latest_times, "lastSeenUtc", "left_semi")
+    # Every pair of sighting time and meter has at least one row, so the first n
+    # pairs cover the answer. An ingest stamps all its rows with one time, so the
+    # time alone would let nearly the whole table through.
+    first = prices.select("lastSeenUtc", "meterId").distinct().orderBy(F.col("lastSeenUtc").desc(), "meterId").limit(n)
+    candidates = prices.select(*cols).join(first, ["lastSeenUtc", "meterId"], "left_semi")
     return (
         distinct_rows(candidates.select(*cols))
         .orderBy(

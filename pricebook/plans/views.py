@@ -140,15 +140,18 @@ def snapshot_prices(
 ) -> DataFrame:
     """Prices a snapshot saw, with today's stored attributes; NULL currency means all.
 
-    Copies are removed before the semi join (partly map-side), so the join
-    never sees a hot group of copies; the membership filter reaches its scan.
+    One row per price key is kept before the semi join (partly map-side), so the
+    join never sees a hot group of copies and reuses the shuffle by key; the
+    membership filter reaches its scan.
     """
     members = snapshot_map.where(F.col("snapshotId") == snapshot_id)
     stored = prices
     if currency is not None:
         members = members.where(F.col("currencyCode") == currency)
         stored = stored.where(F.col("currencyCode") == currency)
-    seen = distinct_rows(stored).join(members.select(*PRICE_KEY), PRICE_KEY, "left_semi")
+    copy = F.row_number().over(Window.partitionBy(*PRICE_KEY).orderBy("lastSeenUtc"))
+    once = stored.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+    seen = once.join(members.select(*PRICE_KEY), PRICE_KEY, "left_semi")
     return seen.withColumn("snapshotId", F.lit(snapshot_id))
 
 
