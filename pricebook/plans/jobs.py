@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.operators import dedup, ledger, normalize, quality
 from pricebook.operators.chains import page_chain_check as _page_chain_check
 from pricebook.operators.membership import snapshot_membership as _snapshot_membership
-from pricebook.plans import analytics, history, ingest, monitoring, views
+from pricebook.operators.upsert import upsert_preview
+from pricebook.plans import analytics, costs, history, ingest, monitoring, views
 from pricebook.schemas import PRICE_COLUMNS, PRICES_SCHEMA, SNAPSHOT_MAP_SCHEMA
 from pricebook.session import new_run_dir
 from pricebook.sources import pages as page_source
@@ -99,6 +100,10 @@ def snapshot_prices_job(spark, tables_dir, snapshot_id="202606", currency=None):
     return views.snapshot_prices(c.prices, c.snapshot_map, snapshot_id, currency)
 
 
+def price_index_job(spark, tables_dir):
+    return costs.price_index(_cat(spark, tables_dir).prices)
+
+
 # Dashboard analytics -------------------------------------------------------
 
 def summary_stats_job(spark, tables_dir):
@@ -386,6 +391,12 @@ def upsert_prices_job(spark, tables_dir, snapshot_id="202609", now=DEFAULT_NOW):
     return _read_prices(spark, path)
 
 
+def ingest_preview_job(spark, tables_dir):
+    """Which stored prices an ingest of all landed items would insert or alter."""
+    c = _cat(spark, tables_dir)
+    return upsert_preview(c.prices, dedup.survivors(dedup.valid_typed(c.feed_items), per_snapshot=False))
+
+
 def ingest_landed_items_job(spark, tables_dir, now=DEFAULT_NOW):
     c = _cat(spark, tables_dir)
     store = _store(spark, "ingest_landed_items")
