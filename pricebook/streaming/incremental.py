@@ -184,7 +184,18 @@ class IncrementalIngest:
         good = landed.join(failed, RUN_KEY, "left_anti")
         if self.store.exists("snapshot_map"):
             existing = self.store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)
-            self.store.append(new_memberships(existing, good), "snapshot_map")
+            if self.store.exists("landed_membership"):
+                existing = existing.unionByName(self.store.read("landed_membership", SNAPSHOT_MAP_SCHEMA))
+            self.store.append(new_memberships(existing, good), "landed_membership")
+
+    def membership(self) -> DataFrame:
+        """The seeded membership and what the stream added, without chains that failed since."""
+        seeded = self.store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)
+        if not self.store.exists("landed_membership"):
+            return seeded
+        landed = self.store.read("landed_membership", SNAPSHOT_MAP_SCHEMA)
+        failed = self.store.read("failed_chains", landed.select(*RUN_KEY).schema).distinct()
+        return seeded.unionByName(landed.join(failed, RUN_KEY, "left_anti").select(*seeded.columns))
 
     def prices(self) -> DataFrame:
         return self.table.read()
