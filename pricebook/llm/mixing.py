@@ -125,7 +125,7 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix with all their columns; a document taken twice is there twice."""
     taken = mix(docs, seed).where("times > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("times").alias("_times"))
     copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")
-    return docs.join(taken, docs["doc_id"] == taken["_taken"]).select(*[docs[c] for c in docs.columns], copies).drop("_copy")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken"])).select(*[docs[c] for c in docs.columns], copies).drop("_copy")
 
 
 def source_mix(spark, tables_dir: str) -> DataFrame:

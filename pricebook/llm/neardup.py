@@ -243,10 +243,13 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, the one with the smallest doc_id, with all its columns."""
+    """One document of each class, the one with the smallest doc_id, with all its columns.
+
+    Rows without a doc_id stay, those of equal text once.
+    """
     dropped = staged(classes(docs, similarity).where("doc_id != class_id").select(F.col("doc_id").alias("_copy")), "dropped")
     kept = docs.join(dropped, docs["doc_id"] == dropped["_copy"], "left_anti")
-    turn = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    turn = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
     return kept.withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").drop("_turn")
 
 

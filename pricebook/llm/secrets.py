@@ -170,7 +170,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if indexed:
         chosen = staged(candidates(trigram_index(docs, trigrams), indexed), "candidates")
         chosen = chosen.withColumnRenamed("doc_id", "_id").withColumnRenamed("kinds", "_kinds")
-        rows = docs.join(chosen, docs["doc_id"] == chosen["_id"], "left")
+        rows = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left")
     else:
         rows = docs.withColumn("_kinds", F.array().cast("array<string>"))
     found = [

@@ -266,3 +266,12 @@ def test_pipeline_runs_over_odd_rows(spark, data_dir):
 def test_contamination_digest_of_no_items(spark, data_dir):
     row = contamination.contamination(spark, os.path.join(data_dir, "sf0.001")).where("n_items = 0").first()
     assert row.items_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_rows_without_an_id_keep_their_place(spark):
+    # the credentials are made up for the test
+    docs = spark.createDataFrame([(None, "AKIA" + "Q7" * 8, "en", "a", 0), (None, prose(3), "en", "a", 0), (1, prose(3), "en", "a", 0)], DOCUMENTS)
+    found = secrets.find_secrets(docs).where("size(secrets) > 0").collect()
+    assert [r.doc_id for r in found] == [None]
+    assert neardup.keep_one(docs).where("doc_id is null").count() == 2
+    assert mixing.mixed(docs).where("doc_id is null").count() >= 2
