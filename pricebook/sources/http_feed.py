@@ -15,8 +15,9 @@ currencies go on. The fetcher is injectable (option
 body)``), so tests and replays need no network.
 
 Options: ``endpoint``, ``api_version``, ``currencies`` (comma list),
-``attempts``, ``timeout``, ``quoted`` (whether the currency in the first URL has quotes)
-and ``fetcher``.
+``attempts``, ``timeout``, ``quoted`` (whether the currency in the first URL has quotes),
+``wait_factor`` (what the waits are multiplied by, 1 by default) and ``fetcher``.
+:func:`land_feed` adds ``snapshot``, the id that the pages are landed under.
 """
 
 from __future__ import annotations
@@ -168,7 +169,8 @@ class PagedFeedReader(DataSourceReader):
             partition.currency,
             self.options.get("quoted", "true").lower() == "true",
         )
-        for index, url, body in walk_chain(fetch, first, attempts):
+        factor = float(self.options.get("wait_factor", 1))
+        for index, url, body in walk_chain(fetch, first, attempts, lambda seconds: time.sleep(factor * seconds)):
             yield (partition.currency, index, url, datetime.now(timezone.utc).replace(tzinfo=None), body)
 
 
@@ -200,7 +202,8 @@ def land_feed(spark, snapshot_id: str, **options) -> DataFrame:
     from pyspark.sql import functions as F
 
     register(spark)
-    pages = spark.read.format("pricefeed").options(**{k: str(v) for k, v in options.items()}).load()
+    options = {k: str(v) for k, v in options.items()} | {"snapshot": snapshot_id}
+    pages = spark.read.format("pricefeed").options(**options).load()
     return pages.select(
         F.lit(snapshot_id).alias("snapshotId"), "currencyCode", "pageIndex", "fetchedUtc", "body"
     )

@@ -90,3 +90,18 @@ def test_scheduled_job_lands_and_ingests(spark, tmp_path):
     assert runs == {("202702", "USD"): ("SUCCEEDED", 2), ("202702", "EUR"): ("SUCCEEDED", 2)}
     assert sorted((r.meterId, r.currencyCode) for r in result.prices().collect()) == [
         ("m1", "EUR"), ("m1", "USD"), ("m2", "EUR"), ("m2", "USD")]
+
+
+def test_runs_left_open_by_an_error_fail(spark, tmp_path):
+    from datetime import datetime
+
+    import builders as b
+    from pricebook.plans.ingest import ingest_from_feed
+    from pricebook.schemas import RUNS_SCHEMA
+    from pricebook.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    with pytest.raises(Exception, match="no_such_module"):
+        ingest_from_feed(store, b.empty_prices(spark), b.empty_runs(spark), None, datetime(2027, 2, 1, 3),
+                         currencies="USD,EUR", fetcher="no_such_module:fetcher")
+    assert {(r.currencyCode, r.status) for r in store.read("runs", RUNS_SCHEMA).collect()} == {("USD", "FAILED"), ("EUR", "FAILED")}
