@@ -4,18 +4,24 @@ The tokenizer never joins a piece across the start of a new word (a word with th
 spaces before it), so counts add up: the count of a prefix that ends at a word is
 the count up to the word before plus the tokens of the word. This recurrence fills
 a table of counts for all word ends of a text in one pass, and each different word
-is encoded once. Only a prefix that ends inside a word needs that one word's own
-prefixes. Truncation and budget questions then read the table and never encode
-the text again.
+is encoded once. Truncation and budget questions read the table.
+
+A prefix that ends inside a word is counted from the pieces of that one word. Pieces
+follow each other in an encoding if and only if each two neighbours do so alone. So
+the first pieces of a word stay, and only the last few before the cut are encoded
+anew, from a piece that comes out the same again. A word may be as long as the text,
+as in scripts without spaces.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -26,12 +32,16 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.common import on_workers, read
 
-#: Different words whose counts a worker remembers.
-REMEMBERED = 400_000
+#: Bytes of words whose counts a worker remembers, with what a dictionary entry takes; longer words are not remembered.
+REMEMBERED, ENTRY, LONG_WORD = 64 << 20, 100, 64
 LIMIT = 4096
 
 #: A word and the spaces before it. The tokenizer writes a space as U+2581, so that character counts as one.
 _WORD = re.compile(r"[ ▁]*[^ ▁]+|[ ▁]+")
+#: Characters that begin with a piece for a single byte: none with the later bytes of a character.
+_BYTE_PIECES = {f"<0x{b:02X}>": int(not 0x80 <= b < 0xC0) for b in range(256)}
+#: Edits a model file so that no space is put before a text: normalizer_spec { add_dummy_prefix: false }.
+_AS_IS = b"\x1a\x02\x18\x00"
 
 
 @dataclass(frozen=True)
@@ -50,8 +60,8 @@ class PrefixCounts:
     def count(self, end: int) -> int:
         """Tokens of ``text[:end]``."""
         at = bisect_right(self.ends, end) - 1
-        rest = self.text[self.ends[at] : end]
-        return self.counts[at] + (self.counter.word((" " if at == 0 else "") + rest) if rest else 0)
+        rest = end - self.ends[at]
+        return self.counts[at] + (self._inside(at).count(rest + (at == 0)) if rest else 0)
 
     def longest(self, budget: int) -> int:
         """The longest prefix, in characters, that takes at most ``budget`` tokens."""
@@ -60,8 +70,50 @@ class PrefixCounts:
             at = bisect_right(self.counts, budget, hi=at) - 1
         if at == len(self.ends) - 1:
             return self.ends[at]
-        inside = range(self.ends[at + 1] - 1, self.ends[at], -1)
-        return next((end for end in inside if self.count(end) <= budget), self.ends[at])
+        return max(self.ends[at] + self._inside(at).longest(budget - self.counts[at]) - (at == 0), 0)
+
+    def _inside(self, at: int) -> WordPieces:
+        """The word after ``ends[at]``; the first has a space before it that the text lacks."""
+        return self.counter.pieces((" " if at == 0 else "") + self.text[self.ends[at] : self.ends[at + 1]])
+
+
+class WordPieces:
+    """The pieces of one word, for counts of its prefixes."""
+
+    def __init__(self, word: str, encode: Callable[[str], list[str]], reach: int):
+        self.word, self.encode, self.reach = word, encode, reach
+        self.pieces = encode(word)
+        self.ends = list(accumulate((_BYTE_PIECES.get(p, len(p)) for p in self.pieces), initial=0))
+
+    def count(self, end: int) -> int:
+        """Tokens of the first ``end`` characters."""
+        at = bisect_right(self.ends, end) - 1
+        if self.ends[at] == end:
+            return at
+        back = 16
+        while True:
+            # not between the bytes of a character
+            start = bisect_right(self.ends, self.ends[max(at - back, 0)]) - 1
+            again = self.encode(self.word[self.ends[start] : end])
+            if start == 0 or again[0] == self.pieces[start]:
+                return start + len(again)
+            back *= 4
+
+    def longest(self, budget: int) -> int:
+        """The longest prefix, in characters, that takes at most ``budget`` tokens, fewer than the word has.
+
+        A prefix takes more tokens than the one without its last piece. So once as many
+        prefixes in a row as a piece has characters are too long, all later ones are.
+        """
+        fits = budget
+        while self.ends[fits] == self.ends[fits + 1]:  # between the bytes of a character
+            fits -= 1
+        best = end = self.ends[fits]
+        while end < min(best + self.reach, len(self.word)):
+            end += 1
+            if self.count(end) <= budget:
+                best = end
+        return best
 
 
 class TokenCounter:
@@ -70,22 +122,30 @@ class TokenCounter:
     def __init__(self, model_file: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.known: dict[str, int] = {}
-
-    def word(self, word: str) -> int:
-        """Tokens of one word with its leading space."""
-        return self._counts([word])[0]
+        self.known_bytes = 0
+        as_is = sentencepiece.SentencePieceProcessor(model_proto=self.model.serialized_model_proto() + _AS_IS)
+        reach = max(len(as_is.id_to_piece(i)) for i in range(as_is.get_piece_size()))
+        #: The pieces of a word; the last word is remembered.
+        self.pieces = lru_cache(maxsize=1)(lambda word: WordPieces(word, lambda text: as_is.encode(text, out_type=str), reach))
 
     def _counts(self, words: list[str]) -> list[int]:
         known = self.known
         new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            # the library puts one space before what it encodes, and none before nothing
-            got = self.model.encode([w[1:] for w in new], num_threads=1)
-            known.update((w, len(t) or 1) for w, t in zip(new, got, strict=True))
-        return [known[w] for w in words]
+        if not new:
+            return [known[w] for w in words]
+        # the library puts one space before what it encodes, and none before nothing
+        got = self.model.encode([w[1:] for w in new], num_threads=1)
+        counts = {w: len(t) or 1 for w, t in zip(new, got, strict=True)}
+        found = [counts.get(w) or known[w] for w in words]
+        short = {w: n for w, n in counts.items() if len(w) <= LONG_WORD}
+        size = sum(map(sys.getsizeof, short)) + ENTRY * len(short)
+        if self.known_bytes + size > REMEMBERED:
+            known.clear()
+            self.known_bytes = 0
+        if size <= REMEMBERED:
+            known.update(short)
+            self.known_bytes += size
+        return found
 
     def prefixes(self, text: str | None) -> PrefixCounts:
         """The table of one text; null counts as empty."""

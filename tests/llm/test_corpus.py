@@ -238,6 +238,19 @@ def test_token_counts_equal_the_tokenizer_at_every_prefix(spark, odd):
     assert all(r.n_tokens == count(r.text or "") and r.over_limit == (r.n_tokens > tokens.LIMIT) for r in got)
 
 
+def test_long_runs_without_spaces_are_cut_exactly_and_not_remembered():
+    counter = tokens.TokenCounter(tokens.model_path())
+    draw = random.Random(8)
+    for letters in ("的一是不了人在有我他这中大来上", "abcdefghijklmnopqrstuvwxyz0123456789+/", ["er", "in", "tion", "😀", "ing", "e"]):
+        text = "so " + "".join(draw.choice(letters) for _ in range(1500))
+        exact = [len(counter.model.encode(text[:k])) for k in range(len(text) + 1)]
+        table_ = counter.prefixes(text)
+        assert [table_.count(k) for k in range(len(text) + 1)] == exact
+        for budget in (1, 2, 40, 700, exact[-1] - 1):
+            assert table_.longest(budget) == max(k for k, n in enumerate(exact) if n <= budget)
+    assert sum(map(len, counter.known)) < 100
+
+
 def test_languages_of_unseen_texts(spark, odd):
     kinds = {"aa": "bakelomi", "bb": "struntzchk"}
     texts, langs = [], []
