@@ -3,9 +3,10 @@
 Each language has a tree of byte contexts. The next byte is predicted from the
 longest context seen in training; an unseen byte escapes to the shorter context,
 down to all bytes alike. The statistics are frozen after training, so the code
-length of a byte depends on the bytes before it alone, and the trees flatten into
-one table that is looked up for a whole batch of texts at once. The language whose
-tree codes the text in the fewest bits wins.
+length of a byte depends on the bytes before it alone, and each level of the trees
+is one sorted table of the contexts seen, looked up for a whole batch of texts at
+once. All 256 byte values count, since languages of one script often differ only in
+rare ones. The language whose tree codes the text in the fewest bits wins.
 """
 
 from __future__ import annotations
@@ -23,60 +24,68 @@ from pricebook.llm.common import fold_of, on_workers, pieces, read, text_bytes
 
 #: Training documents of each language, in hash order.
 ROWS_PER_LANGUAGE = 3000
-#: Symbols of the trees: the most frequent bytes, ASCII letters in lower case; the last stands for all others.
-SYMBOLS = 64
-#: Longest context in bytes.
-ORDER = 2
+#: Longest context in bytes; with the byte after it, it must fit into 63 bits.
+ORDER = 4
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``bits[context and byte, language]``: code length of a byte after its context."""
+class Level:
+    """Contexts of one length. Tables are sorted; code lengths have a row for each language.
 
-    languages: tuple[str, ...]
-    symbols: np.ndarray
+    ``bits`` belong to ``grams`` (context and byte) seen in any language. Other bytes
+    take the ``escapes`` of their context, if seen, and their bits at the next shorter one.
+    """
+
+    grams: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """``levels[n]`` has the contexts of n bytes."""
 
-def _lower_bytes() -> np.ndarray:
-    fold = np.arange(256)
-    fold[65:91] += 32
-    return fold
+    languages: tuple[str, ...]
+    levels: tuple[Level, ...]
 
 
-def _packed(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte its symbol and those of the ORDER bytes before it, as one number; and the text offsets.
+def _packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte itself and the ORDER bytes before it, as one number; and the text offsets.
 
     The context before a text's first byte is a row of spaces.
     """
     data, offsets = text_bytes(texts)
-    codes = symbols[data].astype(np.int32)
-    total = codes.copy()
+    total = data.astype(np.int64)
     filled = offsets[:-1][np.diff(offsets) > 0]
-    space, length = int(symbols[32]), np.diff(offsets)[np.diff(offsets) > 0]
+    length = np.diff(offsets)[np.diff(offsets) > 0]
     for back in range(1, ORDER + 1):
-        before = np.full(len(codes), space, np.int32)
-        before[back:] = codes[:-back] if back < len(codes) else before[back:]
+        before = np.full(len(data), 32, np.int64)
+        before[back:] = data[:-back]
         for k in range(back):
-            before[filled[length > k] + k] = space
-        total += before * SYMBOLS**back
+            before[filled[length > k] + k] = 32
+        total += before << (8 * back)
     return total, offsets
 
 
-def _tree_bits(counts: np.ndarray) -> np.ndarray:
-    """Code lengths from counts of (context, byte): escape method C, shorter contexts from sums of longer ones."""
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
+def _levels(grams: np.ndarray, counts: np.ndarray) -> tuple[Level, ...]:
+    """Code lengths from counts[language, gram] of the longest grams: escape method C with exclusion."""
+    levels: list[Level] = []
+    p = np.full((len(counts), 1), 1 / 256)
     for order in range(ORDER + 1):
-        n = counts.reshape(-1, SYMBOLS ** (order + 1)).sum(0).reshape(-1, SYMBOLS)
-        total, kinds = n.sum(1, keepdims=True), (n > 0).sum(1, keepdims=True)
-        shorter = np.tile(p.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        unseen = np.where(n == 0, shorter, 0).sum(1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
-        escaped = np.where(n == 0, shorter / np.maximum(unseen, 1e-12), 0) * escape
-        seen = n / np.maximum(total + kinds, 1)
-        p = np.where(total > 0, np.where(unseen > 0, seen + escaped, n / np.maximum(total, 1)), shorter)
-    return -np.log2(np.maximum(p, 1e-9)).ravel()
+        keys, at = np.unique(grams & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        n = np.stack([np.bincount(at, c, len(keys)) for c in counts])
+        contexts, first = np.unique(keys >> 8, return_index=True)
+        of = np.repeat(np.arange(len(contexts)), np.diff(first, append=len(keys)))
+        shorter = p[:, np.searchsorted(levels[-1].grams, keys & ((1 << 8 * order) - 1)) if order else np.zeros(len(keys), int)]
+        total, kinds = np.add.reduceat(n, first, 1), np.add.reduceat((n > 0).astype(float), first, 1)
+        unseen = 1 - np.add.reduceat(np.where(n > 0, shorter, 0), first, 1)
+        some = (kinds > 0) & (kinds < 256)
+        escape = np.where(some, kinds / np.maximum((total + kinds) * unseen, 1e-12), 1)
+        p = np.where(n > 0, n / np.maximum(total + kinds * some, 1)[:, of], escape[:, of] * shorter)
+        levels.append(Level(keys, -np.log2(p).astype(np.float32), contexts, -np.log2(escape).astype(np.float32)))
+    return tuple(levels)
 
 
 def fit(docs: DataFrame) -> LanguageModel:
@@ -90,52 +99,55 @@ def fit(docs: DataFrame) -> LanguageModel:
     known = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang")
     chosen = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= ROWS_PER_LANGUAGE)
     sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-    fold = _lower_bytes()
-
-    def counted(symbols: np.ndarray, packs: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[str, np.ndarray] = {}
-            for batch in batches:
-                for lang in pc.unique(batch.column("lang")).to_pylist():
-                    texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                    for piece in pieces(texts):
-                        got = _packed(piece, symbols)[0] if packs > 256 else symbols[text_bytes(piece)[0]]
-                        sums[lang] = sums.get(lang, 0) + np.bincount(got, minlength=packs)
-            for lang, n in sums.items():
-                at = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(n[at])],
-                                                 names=["lang", "at", "n"])
-
-        rows = sample.select("lang", "text").mapInArrow(run, "lang string, at long, n long")
-        return rows.groupBy("lang", "at").agg(F.sum("n").alias("n")).toArrow().to_pydict()
-
-    got = counted(fold, 256)
-    languages = tuple(sorted(set(got["lang"])))
-    total = np.bincount(np.array(got["at"], int), np.array(got["n"], float), 256)
-    common = [b for b in np.argsort(-total, kind="stable") if total[b]][: SYMBOLS - 1]
-    rank = np.full(256, SYMBOLS - 1)
-    rank[common] = np.arange(len(common))
-    symbols = rank[fold]
-    got = counted(symbols, SYMBOLS ** (ORDER + 1)) if languages else got
-    bits = np.zeros((SYMBOLS ** (ORDER + 1), len(languages)), np.float32)
-    langs, at, n = np.array(got["lang"]), np.array(got["at"], int), np.array(got["n"], float)
-    for k, lang in enumerate(languages):
-        mine = langs == lang
-        bits[:, k] = _tree_bits(np.bincount(at[mine], n[mine], len(bits)))
-    return LanguageModel(languages, symbols, bits)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                for piece in pieces(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
+                    gram, n = np.unique(_packed(piece)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n)],
+                                                     names=["lang", "gram", "n"])
+
+    rows = sample.select("lang", "text").mapInArrow(counted, "lang string, gram long, n long")
+    got = rows.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    if not len(got):
+        return LanguageModel((), ())
+    languages = tuple(sorted(pc.unique(got["lang"]).to_pylist()))
+    grams, at = np.unique(got["gram"].to_numpy(), return_inverse=True)
+    counts = np.zeros((len(languages), len(grams)))
+    counts[pc.index_in(got["lang"], pa.array(languages)).to_numpy(), at] = got["n"].to_numpy()
+    return LanguageModel(languages, _levels(grams, counts))
+
+
+def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table has, and their places there."""
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    has = table[at] == keys
+    return has, at[has]
 
 
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Bits to code each text, one column per language."""
     out = np.zeros((len(texts), len(model.languages)))
-    at = 0
+    start = 0
     for piece in pieces(texts):
-        packed, offsets = _packed(piece, model.symbols)
-        filled = np.flatnonzero(np.diff(offsets))
-        if len(filled):
-            for k in range(len(model.languages)):
-                out[at + filled, k] = np.add.reduceat(model.bits[:, k][packed], offsets[filled], dtype=np.float64)
-        at += len(piece)
+        grams, offsets = _packed(piece)
+        text, mine = np.repeat(np.arange(len(piece)), np.diff(offsets)), out[start : start + len(piece)]
+
+        def add(text: np.ndarray, bits: np.ndarray, at: np.ndarray, mine: np.ndarray = mine) -> None:
+            for k, row in enumerate(bits):
+                mine[:, k] += np.bincount(text, row[at], len(mine))
+
+        for order in range(ORDER, -1, -1):
+            level = model.levels[order]
+            grams = grams & ((1 << 8 * (order + 1)) - 1)
+            has, at = _found(level.grams, grams)
+            add(text[has], level.bits, at)
+            grams, text = grams[~has], text[~has]
+            has, at = _found(level.contexts, grams >> 8)
+            add(text[has], level.escapes, at)
+        mine += 8 * np.bincount(text, minlength=len(mine))[:, None]
+        start += len(piece)
     return out
 
 

@@ -267,6 +267,35 @@ def test_languages_of_unseen_texts(spark, odd):
     assert {r.lang_pred for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_that_share_a_script(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    # common words in random order, not real sentences
+    words = {
+        "ru": "что это как она его только мне было вот меня еще нет ему теперь когда даже если уже или быть потом ничего они где надо",
+        "uk": "що це як вона його тільки мені було ось мене ще немає йому тепер коли навіть якщо вже або бути потім нічого вони де треба",
+        "hi": "और यह है कि में के लिए नहीं था एक पर भी तो हम अपने जब क्या कुछ सब बहुत लेकिन वहाँ यहाँ मुझे",
+        "mr": "आणि हे आहे की मध्ये च्या साठी नाही होता एक वर पण तर आम्ही आपले जेव्हा काय काही सर्व खूप परंतु तिथे इथे मला",
+        "ar": "في من على أن إلى هذا التي كان الذي لم ما مع كل بعد قبل عند هذه ذلك بين قد لا أو حتى كانت",
+        "fa": "در از بر که به این را است برای نمی با هر پس پیش نزد آن میان شده یا تا بود چه گفت شود",
+    }
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(w.split(), k=10)) for _ in range(60) for w in words.values()]
+    langs = list(words) * 60
+    # most text is Latin and uses every ASCII letter, digit and mark
+    texts += ["".join(chr(draw.randrange(33, 127)) for _ in range(4000)) for _ in range(60)]
+    langs += ["xx"] * 60
+    docs = table(spark, texts, lang=langs)
+    model = language.fit(docs.where("doc_id % 5 != 0"))
+    got = language.identify(docs.where("doc_id % 5 = 0"), model).collect()
+    assert sum(r.lang_pred == langs[r.doc_id] for r in got) >= 0.97 * len(got)
+    # after any context, the probabilities of all bytes sum to one
+    for context in (b"", b"\xd1\x87\xd1", b"\xd1\x82\xd0\xbe", b"never seen", b" \xe0\xa4"):
+        longer = language.code_lengths(pa.array([context + bytes([b]) for b in range(256)], pa.binary()), model)
+        assert np.allclose(np.exp2(language.code_lengths(pa.array([context], pa.binary()), model) - longer).sum(0), 1, atol=1e-4)
+
+
 def test_pipeline_runs_over_odd_rows(spark, data_dir):
     import corpus_pipeline
 
