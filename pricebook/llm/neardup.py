@@ -194,14 +194,25 @@ def _may_link(similarity: float) -> Column:
     return (small >= similarity * large) & (unlike <= most)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the doc_id and a hash of the text, as an id may stand for several texts. Null without an id."""
+    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id) for every document of ``docs`` (doc_id, text); the class is its smallest doc_id.
+    """(doc_id, class_id, kept) for every document of ``docs`` (doc_id, text); the class is its smallest doc_id.
 
     Equal texts are one class, also texts without words; a null text is a class of
-    its own. Rows that repeat a doc_id count once.
+    its own. Rows with the same doc_id and text count once. One document of each class is kept.
     """
+    found = _key_classes(_keyed(docs), similarity)
+    return found.select("doc_id.doc_id", F.col("class_id.doc_id").alias("class_id"), (F.col("doc_id") == F.col("class_id")).alias("kept"))
+
+
+def _key_classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, class_id) for every row of ``docs`` (_key, text), both as keys."""
     on_workers(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("_key").alias("doc_id"), "text")
     signed = staged(docs.where("text is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("hash"), _banded()("text").alias("s"))
                     .select("doc_id", "hash", "s.*"), "signed")
     copied = staged(signed.groupBy("hash").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
@@ -245,15 +256,15 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class, the one with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id stay, those of equal text once.
+    Rows with the same doc_id and text stay once. Rows without a doc_id stay, those of equal text once.
     """
-    dropped = staged(classes(docs, similarity).where("doc_id != class_id").select(F.col("doc_id").alias("_copy")), "dropped")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["_copy"], "left_anti")
-    turn = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    return kept.withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").drop("_turn")
+    docs = _keyed(docs)
+    dropped = staged(_key_classes(docs, similarity).where("doc_id != class_id").select(F.col("doc_id").alias("_copy")), "dropped")
+    kept = docs.join(dropped, docs["_key"] == dropped["_copy"], "left_anti")
+    turn = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return kept.withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").drop("_turn", "_key")
 
 
 def near_duplicates(spark, tables_dir: str) -> DataFrame:
     """Duplicate class of every document, and whether the document stands for its class."""
-    found = classes(read(spark, tables_dir, "documents"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return classes(read(spark, tables_dir, "documents"))

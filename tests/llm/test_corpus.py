@@ -317,3 +317,12 @@ def test_rows_without_an_id_keep_their_place(spark):
     assert [r.doc_id for r in found] == [None]
     assert neardup.keep_one(docs).where("doc_id is null").count() == 2
     assert mixing.mixed(docs).where("doc_id is null").count() >= 2
+
+
+def test_an_id_with_several_texts_keeps_each_of_them(spark):
+    near = prose(22, 200)
+    rows = [(1, prose(21)), (2, prose(21)), (2, near), (3, near + " end"), (4, prose(23)), (4, prose(24)), (4, prose(24))]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOCUMENTS)
+    want = sorted([(1, prose(21)), (2, near), (4, prose(23)), (4, prose(24))])
+    assert sorted((r.doc_id, r.text) for r in neardup.keep_one(docs).collect()) == want
+    assert neardup.classes(docs).where("kept").count() == len(want)
