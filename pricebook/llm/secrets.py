@@ -9,6 +9,7 @@ hexadecimal digits, say) searches every document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -21,6 +22,8 @@ from pricebook.llm.common import read, staged
 
 #: A run of characters with more spellings than this is cut in two.
 MOST_SPELLINGS = 64
+#: Matches whose places are added up together.
+CHUNK = 256
 
 
 @dataclass(frozen=True)
@@ -137,22 +140,45 @@ def candidates(index: DataFrame, queries: dict[str, list[Clause]]) -> DataFrame:
     return found.select("doc_id", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """Places of a rule's matches, in characters: the pieces between matches and the matches alternate."""
+    """Places of a rule's matches, in characters: the pieces between matches and the matches alternate.
+
+    Places are added up within chunks of CHUNK matches and then over chunks, because
+    a sum that grows an array copies it at every step.
+    """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("value"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rule:int,end:int>>").alias("spans"))
+
+    def length(part: Column) -> Column:
+        return part["gap"] + F.coalesce(part["match"], F.lit(0))
 
     def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["match"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end")))
+        end = state["at"] + length(part)
+        span = F.array(F.struct((state["at"] + part["gap"]).alias("start"), F.lit(number).alias("rule"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(part["value"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(parts, nothing, add, lambda s: s["spans"])
+    def in_chunk(chunk: Column, start: Column) -> Column:
+        nothing = F.struct(start.alias("at"), F.array().cast("array<struct<start:int,rule:int,end:int>>").alias("spans"))
+        return F.aggregate(chunk, nothing, add, lambda s: s["spans"])
+
+    def over_chunks(chunks: Column) -> Column:
+        lengths = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, part: n + length(part)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda s, n: F.concat(s, F.array(F.element_at(s, -1) + n)))
+        return _bound(starts, lambda s: F.flatten(F.transform(chunks, lambda chunk, k: in_chunk(chunk, F.get(s, k)))))
+
+    def cut(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(CHUNK))
+        return F.transform(firsts, lambda first: F.slice(parts, first, F.lit(CHUNK)))
+
+    return _bound(parts, lambda p: _bound(cut(p), over_chunks))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
