@@ -156,14 +156,14 @@ def place(docs: DataFrame, shards: int = SHARDS, target_bytes: int | None = None
 
 def assign(docs: DataFrame, shards: int = SHARDS, target_bytes: int | None = None) -> DataFrame:
     """``docs`` with ``shard`` and ``slot`` as ``place`` gives them; columns of these names are replaced."""
-    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    own = [f"`{c}`" for c in docs.columns if c not in ("shard", "slot")]
     # rows that repeat both id and text pair up by their number
     number = F.row_number().over(Window.partitionBy("row").orderBy("slot"))
     placed = place(docs, shards, target_bytes).select("row", number.alias("again"), "shard", "slot")
-    number = F.row_number().over(Window.partitionBy("_row").orderBy(F.lit(1)))
-    rows = docs.select(*own, _row().alias("_row")).withColumn("_again", number)
-    return rows.join(placed, (F.col("_row") == F.col("row")) & (F.col("_again") == F.col("again"))).select(
-        *[rows[c] for c in own], placed["shard"], placed["slot"])
+    number = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(1)))
+    # as one column, the documents' own names cannot clash with these
+    rows = docs.select(F.struct(*own).alias("document"), _row().alias("row")).withColumn("again", number)
+    return rows.join(placed, ["row", "again"]).select("document.*", "shard", "slot")
 
 
 def document_shards(spark, tables_dir: str) -> DataFrame:
