@@ -85,10 +85,15 @@ def _key(source: str = "source") -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
+def _row() -> Column:
+    """A row's own hash: rows with equal ids and texts share it."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """(doc_id, size, source_size, target, times) for every row of ``docs`` (doc_id, text, source).
+    """(doc_id, row, size, source_size, target, times) for every row of ``docs`` (doc_id, text, source).
 
-    ``size`` is the number of words, null texts have none, and ``times`` how often
+    ``row`` is a hash of id and text, ``size`` the number of words, null texts have none, and ``times`` how often
     the mix takes the document: 0, 1 or 2. Null sources are one source. The same
     rows and seed give the same mix.
     """
@@ -96,8 +101,8 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     on_workers(spark)
     order = F.xxhash64("doc_id", F.lit(seed))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = staged(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
-                   .select("doc_id", _key().alias("key"), "size", F.pmod(order, F.lit(PARTS)).alias("part")), "sized")
+    sized = staged(docs.select("doc_id", _row().alias("row"), F.col("source").cast("string").alias("source"), size.alias("size"))
+                   .select("doc_id", "row", _key().alias("key"), "size", F.pmod(order, F.lit(PARTS)).alias("part")), "sized")
     lengths = staged(sized.groupBy("key", "size").agg(F.count("*").alias("n")), "lengths")
     sums = {r.key[1:] if r.key else None: int(r.total) for r in lengths.groupBy("key").agg(F.sum(F.col("size") * F.col("n")).alias("total")).collect()}
     goal = targets(sums)
@@ -113,19 +118,25 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     before = F.sum("n").over(Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     quotas = (sized.groupBy("key", "size", "part").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
               .join(takes, ["key", "size"]).select("key", "size", "part", F.greatest(F.col("take") - F.col("before"), F.lit(0)).alias("quota")))
-    rank = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy(order, "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy(order, "doc_id", "row"))
     drawn = sized.withColumn("rank", rank).join(staged(quotas, "quotas"), ["key", "size", "part"], "left")
     sources = spark.createDataFrame([("" if s is None else f"={s}", sums[s], goal[s], whole[s]) for s in sums],
                                     "key string, source_size long, target double, whole int")
     times = F.col("whole") + (F.col("rank") <= F.coalesce("quota", F.lit(0))).cast("int")
-    return drawn.join(sources, "key").select("doc_id", "size", "source_size", "target", times.alias("times"))
+    return drawn.join(sources, "key").select("doc_id", "row", "size", "source_size", "target", times.alias("times"))
 
 
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents of the mix with all their columns; a document taken twice is there twice."""
-    taken = mix(docs, seed).where("times > 0").groupBy(F.col("doc_id").alias("_taken")).agg(F.max("times").alias("_times"))
-    copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken"])).select(*[docs[c] for c in docs.columns], copies).drop("_copy")
+    """The documents of the mix with all their columns; a document taken twice is there twice.
+
+    Rows that repeat both id and text are taken as often as the mix counts them, together.
+    """
+    number = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("times")))
+    taken = mix(docs, seed).withColumn("again", number).where("times > 0").select("row", "again", "times")
+    number = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(1)))
+    # as one column, the documents' own names cannot clash with these
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), _row().alias("row")).withColumn("again", number)
+    return rows.join(taken, ["row", "again"]).select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def source_mix(spark, tables_dir: str) -> DataFrame:
