@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.common import fold_of, on_workers, pieces, read, text_bytes
@@ -91,14 +91,16 @@ def _levels(grams: np.ndarray, counts: np.ndarray) -> tuple[Level, ...]:
 def fit(docs: DataFrame) -> LanguageModel:
     """Learn from documents (text, lang), lang not null.
 
-    Each language gives at most ROWS_PER_LANGUAGE documents, counted where they
-    lie; the driver receives only byte counts. Without rows no text has a language.
+    Each language gives about ROWS_PER_LANGUAGE documents, chosen by a hash of their id
+    and counted where they lie; the driver receives only byte counts. Without rows no
+    text has a language.
     """
     on_workers(docs.sparkSession)
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id")
-    known = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang")
-    chosen = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= ROWS_PER_LANGUAGE)
-    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    known = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
+    # a hash below a language's share needs no ranking, whatever part of all rows the language has
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 30)) < F.lit(float(ROWS_PER_LANGUAGE << 30)) / F.col("_n")
+    sample = known.join(sizes, F.col("lang") == F.col("_lang")).where(drawn)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
