@@ -127,7 +127,8 @@ def test_signatures_estimate_weighted_similarity():
     left, right = "a b c d e " * 40 + prose(1, 200), "a b c d e " * 20 + prose(1, 200)
     both = pa.array([left, right])
     points = neardup.signatures(*neardup.bags(neardup.words_of(both)), 2, 8192)
-    exact = neardup.overlap(pa.array([left]), pa.array([right]))[0]
+    common, all_, _ = neardup.overlap(pa.array([left]), pa.array([right]))
+    exact = common[0] / all_[0]
     assert abs((points[0] == points[1]).mean() - exact) < 0.03
 
 
@@ -305,6 +306,44 @@ def test_pipeline_runs_over_odd_rows(spark, data_dir):
     assert got.select("shard", "slot").distinct().count() == got.count() > 0
 
 
+@pytest.mark.parametrize("rows", ["odd", "none"])
+def test_pipeline_takes_nulls_repeats_extra_columns_and_nothing(spark, tmp_path, rows):
+    import corpus_pipeline
+
+    texts = [prose(i) for i in range(40)] + [None, "", "word " * 30_000] + [prose(i).upper().replace(" ", "!! ") for i in range(60)]
+    base = [(i, t, (None, "en")[i % 2], (None, "a", "b")[i % 3], None) for i, t in enumerate(texts)]
+    base += [base[3], (5, prose(90), "en", "a", 0), (None, prose(91), None, None, None)]
+    docs = spark.createDataFrame(base if rows == "odd" else [], DOCUMENTS)
+    docs = docs.selectExpr("*", "'r' as row", "1 as again", "2 as times", "'k' as key", "'d' as document", "'i' as id")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels(spark, [(i, int(i < 43), 0) for i in range(len(texts))] + [(None, 1, 0), (3, None, 0)]).write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose(4)), (2, None)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path))
+    assert got.columns == [*docs.columns, "shard", "slot"]
+    found = got.collect()
+    assert bool(found) == (rows == "odd") and all(r.row == "r" and r.id == "i" for r in found)
+    assert not any(r.doc_id == 4 for r in found)  # a benchmark passage
+
+
+def test_a_mix_takes_the_planned_words_when_an_id_has_several_texts(spark):
+    texts = ["w " * (1 + i % 30) for i in range(300)]
+    docs = spark.createDataFrame([(i // 3, t, "en", "ab"[i % 2], 0) for i, t in enumerate(texts)], DOCUMENTS)
+    docs = docs.unionAll(docs.where("doc_id < 10"))
+    planned = {"a": 0, "b": 0}
+    targets = sorted({(r.source_size, r.target) for r in mixing.mix(docs).collect()})
+    for r in mixing.mixed(docs).collect():
+        planned[r.source] += len(r.text.split())
+    assert sorted(planned.values()) == sorted(round(t) for _, t in targets)
+
+
+def test_very_many_secrets_in_one_text(spark):
+    # made up, like all credentials here
+    text = "".join(f"x{i % 7 * 'é'} token={i:08d} " for i in range(100_000))
+    want = [(m.start(), 0, m.end()) for m in re.finditer("token=[0-9]{8}", text)]
+    got = secrets.find_secrets(table(spark, [text])).select("secrets").toArrow()["secrets"].combine_chunks().flatten()
+    assert list(zip(*[got.field(c).to_pylist() for c in ("start", "rule", "end")], strict=True)) == want
+
+
 def test_contamination_digest_of_no_items(spark, data_dir):
     row = contamination.contamination(spark, os.path.join(data_dir, "sf0.001")).where("n_items = 0").first()
     assert row.items_sha256 == hashlib.sha256(b"").hexdigest()
