@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ def on_workers(spark: SparkSession) -> None:
     ship_package(spark, pricebook)
 
 
+#: Folders that staged tables were written to in this process.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared working folder and read back.
 
@@ -45,7 +50,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{new_run_dir(spark, 'corpus')}/{name}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STAGED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete staged tables that everything reading them has been staged after."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold_of(column: str, folds: int) -> Column:

@@ -12,8 +12,10 @@ texts that agree in a band share a bucket. Each text is first compared with the
 of its buckets, the text that shares buckets with most others: an original stands
 out so among its copies, and most copies join it without comparing all pairs. Then
 only texts of one bucket that are still in different classes are compared, if their
-sizes and signatures allow the similarity at all. Every link is confirmed on the
-whole texts' bags. Classes are the connected components.
+sizes and signatures allow the similarity at all. Two texts with the same hub are
+settled by how each differs from it, so that a large group of copies that are not
+quite alike gives no pairs. Every link is confirmed on the whole texts' bags. Classes
+are the connected components.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import Words, mix, on_workers, pieces, read, runs_of, staged, words_of
+from pricebook.llm.common import Words, discard, mix, on_workers, pieces, read, runs_of, staged, words_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -35,6 +37,8 @@ SLOTS = BANDS * ROWS
 #: Texts left in mixed buckets get a longer signature, one bit a slot, to estimate similarity.
 #: Bits may differ this many standard deviations more than they do on average at the least similarity.
 MARKS, DEVIATIONS = 1024, 4.3
+#: From this similarity on, a text's differences from its hub are kept.
+ALIKE = 0.5
 
 _TEXT_SHIFT = np.uint64(52)
 _SHINGLE_MASK = np.uint64((1 << 52) - 1)
@@ -135,31 +139,50 @@ def _marked():
     return marked
 
 
-def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Weighted Jaccard similarity of the bags of each pair of texts."""
-    a, b = bags(words_of(left)), bags(words_of(right))
-    both = np.concatenate([(t.astype(np.uint64) << _TEXT_SHIFT) | s for t, s, _ in (a, b)])
-    order = np.argsort(both, kind="stable")
-    times, text = np.concatenate([a[2], b[2]])[order], np.concatenate([a[0], b[0]])[order]
-    same = np.flatnonzero(both[order][1:] == both[order][:-1])
-    shared = np.bincount(text[same], np.minimum(times[same], times[same + 1]), len(left))
-    return shared / np.maximum(np.bincount(text, times, len(left)) - shared, 1)
+def _tokens(texts: pa.Array) -> np.ndarray:
+    """Shingles of up to 4096 texts, repeats told apart by a number: text (12 bits) and hash (52 bits)."""
+    text, shingle, times = bags(words_of(texts))
+    of = np.repeat(np.arange(len(text)), times)
+    again = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
+    hashes = mix(shingle[of] * np.uint64(0x9E3779B97F4A7C15) + again.astype(np.uint64))
+    return (text[of].astype(np.uint64) << _TEXT_SHIFT) | (hashes >> np.uint64(12))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole texts (id, text) are similar enough."""
+def overlap(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each pair of texts: number of common shingles, of all different ones, and the shingles of one text only."""
+    both = np.sort(np.concatenate([_tokens(left), _tokens(right)]))
+    same = np.flatnonzero(both[1:] == both[:-1])
+    alone = np.ones(len(both), bool)
+    alone[same] = alone[same + 1] = False
+    common = np.bincount((both[same] >> _TEXT_SHIFT).astype(np.int64), minlength=len(left))
+    apart = both[alone]
+    return common, common + np.bincount((apart >> _TEXT_SHIFT).astype(np.int64), minlength=len(left)), apart
 
-    @F.arrow_udf("double")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        got, at = [np.empty(0)], 0
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their whole texts' ``common`` shingles, their ``similarity``, and ``apart``.
+
+    ``apart`` lists the shingles that only one of both has, if these are at most half of all.
+    """
+
+    @F.arrow_udf("common long, similarity double, apart array<long>")
+    def compared(left: pa.Array, right: pa.Array) -> pa.Array:
+        found, at = [], 0
         for piece in pieces(left, 1 << 20):
-            got.append(overlap(piece, right.slice(at, len(piece))))
+            common, all_, apart = overlap(piece, right.slice(at, len(piece)))
+            similarity = common / np.maximum(all_, 1)
+            near = similarity >= ALIKE
+            text = (apart >> _TEXT_SHIFT).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(np.where(near, all_ - common, 0))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, (apart[near[text]] & _SHINGLE_MASK).view(np.int64), mask=pa.array(~near))
+            found.append(pa.StructArray.from_arrays([pa.array(common), pa.array(similarity), lists], names=["common", "similarity", "apart"]))
             at += len(piece)
-        return pa.array(np.concatenate(got))
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct(
+            [("common", pa.int64()), ("similarity", pa.float64()), ("apart", pa.list_(pa.int64()))]))
 
     left, right = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
     both = pairs.join(left, "a").join(right, "b")
-    return both.where(similar("text_a", "text_b") >= similarity).select("a", "b")
+    return both.select("a", "b", compared("text_a", "text_b").alias("_c")).select("a", "b", "_c.*")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,9 +199,11 @@ def components(links: DataFrame) -> DataFrame:
         least = staged(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = staged(large.where("a != b").distinct(), "large")
+        discard(edges, least)
         least = staged(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = staged(small.unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "links")
+        discard(large, least)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
@@ -194,9 +219,24 @@ def _may_link(similarity: float) -> Column:
     return (small >= similarity * large) & (unlike <= most)
 
 
+def _links_by_hub(similarity: float) -> Column:
+    """Whether rows x and y reach the similarity, told from how each differs from their common hub.
+
+    What both have in common is what both share with the hub, less the hub's whole
+    where they share all of it, and the differences they have in common. True if unknown.
+    """
+    common = F.col("x.common") + F.col("y.common") - F.col("x.hub_shingles") + F.size(F.array_intersect("x.apart", "y.apart"))
+    enough = common >= similarity / (1 + similarity) * (F.col("x.shingles") + F.col("y.shingles")) - 1e-6
+    return F.when(F.col("x.hub") == F.col("y.hub"), F.coalesce(enough, F.lit(True))).otherwise(True)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``: the doc_id and a hash of the text, as an id may stand for several texts. Null without an id."""
-    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+    """``docs`` with ``_key``, null without an id: the doc_id, with a hash of the text if some id stands for several texts."""
+    text_hash = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg((F.min(text_hash) != F.max(text_hash)).alias("several")).where("several and doc_id is not null")
+    # a struct of one is as good a key, and a third of the size in every shuffle
+    parts = ["doc_id", text_hash.alias("text_hash")] if several.limit(1).count() else ["doc_id"]
+    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.struct(*parts)))
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -223,31 +263,36 @@ def _key_classes(docs: DataFrame, similarity: float) -> DataFrame:
     bands = first.select(F.col("doc_id").alias("id"), "shingles", F.explode("bands").alias("band"))
     buckets = staged(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     shared = staged(bands.join(buckets, "band"), "shared")
+    discard(signed, copied, buckets)
     # the ids grow with the corpus, so they are not for broadcasting
     wanted = shared.select(F.col("id").alias("doc_id")).distinct().hint("merge")
     texts = staged(docs.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "id"), "texts")
 
     company = staged(shared.groupBy("id").agg(F.sum("n").alias("company")), "company")
-    known = staged(shared.select("id", "band").join(company, "id"), "known")
-    hubs = staged(known.groupBy("band").agg(F.max_by("id", "company").alias("hub"), F.max("company").alias("most")), "hubs")
-    nearest = known.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.max_by("hub", "most").alias("a")).where("a != b")
-    links = staged(_confirmed(staged(nearest, "nearest"), texts, similarity), "confirmed")
+    known = staged(shared.join(company, "id").select("id", "band", "shingles", "company"), "known")
+    hubs = staged(known.groupBy("band").agg(F.max_by(F.struct("id", "shingles"), "company").alias("hub"), F.max("company").alias("most")), "hubs")
+    nearest = staged(known.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.max_by("hub", "most").alias("hub"))
+                     .select("b", F.col("hub.id").alias("a"), F.col("hub.shingles").alias("hub_shingles")), "nearest")
+    discard(company, known, hubs)
+    compared = staged(_compared(nearest.where("a != b"), texts), "compared")
+    links = compared.where(F.col("similarity") >= similarity).select("a", "b")
     joined = components(links)
     placed = staged(shared.join(joined, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")), "placed")
-    mixed = staged(placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                   .where("low != high").select("band"), "mixed")
-    open_ = staged(placed.join(mixed, "band", "left_semi"), "open")
+    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    open_ = staged(placed.join(staged(mixed.select("band"), "mixed"), "band", "left_semi"), "open")
+    discard(shared, placed)
     marks = staged(texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", _marked()("text").alias("marks")), "marks")
-    all_bands = first.select(F.col("doc_id").alias("id"), "bands")
-    open_ = open_.join(staged(marks.join(all_bands.hint("merge"), "id"), "marked"), "id")
-    # a pair that shares several buckets is taken in one of them
-    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    own = F.col("a") == F.col("b")
+    by_hub = nearest.join(compared.select("b", "common", "apart"), "b", "left").select(
+        F.col("b").alias("id"), F.col("a").alias("hub"), "hub_shingles", F.when(own, F.col("hub_shingles")).otherwise(F.col("common")).alias("common"),
+        F.when(own, F.array().cast("array<long>")).otherwise(F.col("apart")).alias("apart"))
+    open_ = open_.join(staged(marks.join(by_hub, "id"), "marked"), "id")
     pairs = (open_.alias("x").join(open_.alias("y"), "band")
-             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.class_id") != F.col("y.class_id")) & _may_link(similarity))
-             .where(once)
+             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.class_id") != F.col("y.class_id")) & _may_link(similarity) & _links_by_hub(similarity))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = links.unionByName(_confirmed(staged(pairs, "pairs"), texts, similarity))
-    near = components(links)
+    more = _compared(staged(pairs, "pairs"), texts).where(F.col("similarity") >= similarity).select("a", "b")
+    near = components(links.unionByName(more))
+    discard(texts, marks, nearest, compared)
 
     everyone = docs.select("doc_id").distinct().join(copies, "doc_id", "left").withColumn("id", F.coalesce("original", "doc_id"))
     return everyone.join(near, "id", "left").select("doc_id", F.coalesce("class_id", "id").alias("class_id"))
