@@ -185,8 +185,9 @@ def like_to_regex(pattern: str) -> str:
     """A search pattern as a regular expression matching anywhere in the text.
 
     ``%`` matches any run of characters, ``_`` any one character and ``[...]``
-    one character of a set (``[^...]`` one outside it); every other character,
-    backslash included, is literal.
+    one character of a set (``[^...]`` one outside it), in which ``a-z`` is a range and
+    a range that runs backwards is empty; every other character, backslash
+    included, is literal.
     """
     out = []
     i = 0
@@ -202,8 +203,11 @@ def like_to_regex(pattern: str) -> str:
             negate = body.startswith("^") and len(body) > 1
             if negate:
                 body = body[1:]
-            members = "".join("\\" + c if c in "\\[]^&" else c for c in body)
-            out.append("[" + ("^" if negate else "") + members + "]")
+            # single characters and ranges; a hyphen at either end is a character
+            parts = [p for p in re.findall(r"(?s).-.|.", body) if len(p) == 1 or p[0] <= p[2]]
+            members = "".join("-".join("\\" + c if c in "\\[]^&-" else c for c in (p[0], p[-1])[: len(p)]) for p in parts)
+            # nothing is in an empty set, and anything outside it
+            out.append("[" + ("^" if negate else "") + members + "]" if members else "." if negate else "(?!)")
             i = end
         else:
             out.append(re.escape(ch))

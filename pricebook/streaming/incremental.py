@@ -1,20 +1,18 @@
 """Incremental ingest of landed pages or items as they arrive.
 
-A file stream of landed pages (or items) feeds ``foreachBatch``. The stored
-tables are the state, so no state store is needed:
-
-* every batch appends its typed valid items to ``landed_items`` and the chains
-  it saw with an unreadable body to ``failed_chains``;
-* only the price keys the batch touches are recomputed: their survivor is
-  chosen again from all landed items of the key (later snapshot, page and
-  batch win; first in a batch wins), so a late page or a replayed batch can
-  never displace a row the order prefers; only the touched currencies' state
-  is read and only their price partitions are rewritten;
-* a chain that turns out to hold an unreadable body is retracted: its keys
-  fall back to other chains' items or to the stored base row;
-* the touched currency partitions of the price table are written anew and a
-  manifest naming each currency's current folder is committed last; the
-  ledger and membership are updated in the same batch.
+A file stream of landed pages (or items) feeds ``foreachBatch``. A batch only
+adds rows, so its cost follows the batch and not the tables:
+
+* its items go to the :class:`~pricebook.sources.price_log.PriceLog`, where the row
+  of a key that counts is chosen on reading: a late page or a replayed batch can
+  never displace a row the order prefers;
+* a chain that turns out to hold an unreadable body is named there as failed: its
+  keys fall back to other chains' items or to the stored base row;
+* the membership it saw and its quarantined pages and items are added likewise, and
+  read without repeats;
+* the ledger rows of its chains are closed anew, from those chains' items alone.
+
+Run ``job.log.compact()`` from time to time, as a job of its own, to fold the added files.
 
 Replays are harmless: the same file delivered twice appends identical items,
 and every computation is insensitive to copies. Progress lives in the stream
@@ -32,27 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebook.operators.dedup import ITEM_KEY, chain_counts, survivors
+from pricebook.operators.dedup import ITEM_KEY
 from pricebook.operators.ledger import RUN_COLUMNS, chain_outcomes, record_chain_runs, run_expire_hung
-from pricebook.operators.membership import new_memberships
+from pricebook.operators.membership import MEMBERSHIP_COLUMNS
 from pricebook.operators.normalize import typed_items
 from pricebook.operators.quality import item_quarantine
-from pricebook.operators.upsert import as_price_rows
-from pricebook.schemas import (
-    FEED_ITEMS_SCHEMA,
-    FEED_PAGES_SCHEMA,
-    PRICE_COLUMNS,
-    PRICE_KEY,
-    PRICES_SCHEMA,
-    RUN_KEY,
-    RUNS_SCHEMA,
-    SNAPSHOT_MAP_SCHEMA,
-)
+from pricebook.schemas import FEED_ITEMS_SCHEMA, FEED_PAGES_SCHEMA, RUN_KEY, RUNS_SCHEMA, SNAPSHOT_MAP_SCHEMA
 from pricebook.sources.pages import chain_health, decode_pages, feed_page_quarantine, items_for_ingest
-from pricebook.sources.store import PartitionedTable, TableStore
-
-# Price files are clustered by meter and start date inside each currency.
-_CLUSTER = ["meterId", "effectiveStartDate"]
+from pricebook.sources.price_log import PriceLog
+from pricebook.sources.store import TableStore
 
 
 def utc_now() -> datetime:
@@ -75,17 +61,12 @@ class IncrementalIngest:
         return self.store.spark
 
     @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.store, "prices", "currencyCode", PRICES_SCHEMA)
+    def log(self) -> PriceLog:
+        return PriceLog(self.store)
 
     def seed(self, prices: DataFrame, runs: DataFrame | None, snapshot_map: DataFrame | None) -> None:
         """Store the starting tables: the base prices (copies once), ledger and membership."""
-        base = prices.select(*PRICE_COLUMNS).distinct()
-        base_path = self.store.write_version(base, "base_prices", partition_by=["currencyCode"])
-        base = self.spark.read.schema(PRICES_SCHEMA).parquet(base_path).select(*PRICE_COLUMNS)
-        # one row per currency: bounded by the currency domain
-        currencies = [r[0] for r in base.select("currencyCode").distinct().collect()]
-        self.table.replace(base, currencies, sort_by=_CLUSTER)
+        self.log.seed(prices)
         if runs is not None:
             self.store.write_version(runs.select(*RUN_COLUMNS), "runs")
         if snapshot_map is not None:
@@ -99,7 +80,7 @@ class IncrementalIngest:
             self._cached.append(decoded)
             raw = items_for_ingest(decoded)
             health = chain_health(decoded)
-            self.store.add(feed_page_quarantine(batch, decoded), "page_quarantine")
+            self.store.append(feed_page_quarantine(batch, decoded), "page_quarantine")
         else:
             raw = batch
             health = typed_items(batch).select(*RUN_KEY).distinct().withColumn("failed", F.lit(False))
@@ -110,95 +91,55 @@ class IncrementalIngest:
         batch = batch.persist()
         self._cached = [batch]
         try:
-            self._apply(batch, batch_id)
+            self._apply(batch)
         finally:
             for frame in self._cached:
                 frame.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame) -> None:
         now = self.clock()
         typed, health, raw = self._typed_batch(batch)
-        self.store.add(item_quarantine(raw), "item_quarantine")
-        landed = typed.where(F.col("reason").isNull()).withColumn("batchId", F.lit(batch_id).cast("bigint"))
-        # sorted by currency, so that filters on touched currencies skip the other row groups
-        self.store.append(landed.sortWithinPartitions("currencyCode"), "landed_items")
-        positions_now = typed.select(
-            *RUN_KEY, "rawCurrency", "pageIndex", "itemIndex", "batchIndex", *ITEM_KEY, "reason"
-        ).distinct()
-        self.store.append(positions_now.sortWithinPartitions("currencyCode"), "landed_positions")
-        newly_failed = health.where(F.col("failed")).select(*RUN_KEY).distinct()
-        self.store.append(newly_failed, "failed_chains")
-
-        failed = self.store.read("failed_chains", newly_failed.schema).distinct()
-        # Currencies are a small domain: the touched ones become literal
-        # partition filters, so only their landed items and prices are read.
-        currencies = sorted(
-            {r[0] for r in landed.select("currencyCode").distinct().collect()}
-            | {r[0] for r in newly_failed.select("currencyCode").distinct().collect()}
-        )
-        if not currencies:
-            return self._close_batch(health, failed, positions_now, landed, now)
-        in_scope = F.col("currencyCode").isin(currencies)
-        all_landed = (
-            self.store.read("landed_items", landed.schema).select(*landed.columns).where(in_scope)
-        )
-        touched = landed.select("currencyCode", *ITEM_KEY).unionByName(
-            all_landed.join(newly_failed, RUN_KEY, "left_semi").select("currencyCode", *ITEM_KEY)
-        ).distinct()
-        candidates = (
-            all_landed.join(touched, ["currencyCode", *ITEM_KEY], "left_semi")
-            .join(failed, RUN_KEY, "left_anti")
-        )
-        fed = as_price_rows(survivors(candidates, per_snapshot=False), now)
-        previous = self.table.read(currencies)
-        base = self.store.read("base_prices", PRICES_SCHEMA).select(*PRICE_COLUMNS).where(in_scope)
-        touched_keys = touched.select(*PRICE_KEY)
-        restored = base.join(touched_keys, PRICE_KEY, "left_semi").join(fed.select(*PRICE_KEY), PRICE_KEY, "left_anti")
-        merged = (
-            previous.join(touched_keys, PRICE_KEY, "left_anti")
-            .unionByName(fed.select(*PRICE_COLUMNS))
-            .unionByName(restored)
-        )
-        self.table.replace(merged, currencies, sort_by=_CLUSTER)
-        self._close_batch(health, failed, positions_now, landed, now)
-
-    def _close_batch(self, health, failed, positions_now, landed, now) -> None:
-        """Ledger and membership updates of one micro-batch."""
-        chains = health.select(*RUN_KEY).distinct()
-        if self.store.exists("runs"):
-            chain_currencies = [r[0] for r in chains.select("currencyCode").distinct().collect()]
-            positions = (
-                self.store.read("landed_positions", positions_now.schema)
-                .select(*positions_now.columns)
-                .where(F.col("currencyCode").isin(chain_currencies))
-                .join(chains, RUN_KEY, "left_semi")
-                .distinct()
-            )
-            counts = chain_counts(positions)
-            status = chains.join(failed.withColumn("failed", F.lit(True)), RUN_KEY, "left").select(
-                *RUN_KEY, F.coalesce("failed", F.lit(False)).alias("failed")
-            )
-            outcomes = chain_outcomes(status.join(counts.select(*RUN_KEY, "itemsProcessed"), RUN_KEY, "left"))
-            runs = self.store.read("runs", RUNS_SCHEMA)
-            self.store.write_version(record_chain_runs(run_expire_hung(runs, now), outcomes, now, now).select(*RUN_COLUMNS), "runs")
-        good = landed.join(failed, RUN_KEY, "left_anti")
+        self.store.append(item_quarantine(raw), "item_quarantine")
+        valid = typed.where(F.col("reason").isNull())
+        self.log.append(valid, now)
+        # one row for each chain of the batch: months and currencies, never items
+        chains = health.collect()
+        failed = [(r.snapshotId, r.currencyCode) for r in chains if r.failed]
+        if failed:
+            self.log.fail(self.spark.createDataFrame(failed, "snapshotId string, currencyCode string"))
         if self.store.exists("snapshot_map"):
-            existing = self.store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)
-            if self.store.exists("landed_membership"):
-                existing = existing.unionByName(self.store.read("landed_membership", SNAPSHOT_MAP_SCHEMA))
-            self.store.append(new_memberships(existing, good), "landed_membership")
+            self.store.append(valid.select(*MEMBERSHIP_COLUMNS).distinct(), "landed_membership")
+        if chains and self.store.exists("runs"):
+            self._close_runs(valid, [(r.snapshotId, r.currencyCode) for r in chains], now)
+
+    def _close_runs(self, valid: DataFrame, chains: list[tuple[str, str]], now) -> None:
+        """Close the ledger rows of ``chains``, counting the keys of each of their write batches."""
+        keys = valid.select(*RUN_KEY, "pageIndex", "batchIndex", *ITEM_KEY).distinct()
+        self.store.append(keys.sortWithinPartitions(*RUN_KEY), "landed_keys")
+        # literal filters, so that other chains' row groups are skipped
+        these = F.col("snapshotId").isin([s for s, _ in chains]) & F.col("currencyCode").isin([c for _, c in chains])
+        landed = self.store.read("landed_keys", keys.schema).where(these).distinct()
+        counts = landed.groupBy(*RUN_KEY).agg(F.count("*").alias("itemsProcessed"))
+        status = self.spark.createDataFrame(chains, "snapshotId string, currencyCode string").join(
+            self.log.failed().withColumn("failed", F.lit(True)), RUN_KEY, "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
+        outcomes = chain_outcomes(status.join(counts, RUN_KEY, "left"))
+        runs = run_expire_hung(self.store.read("runs", RUNS_SCHEMA), now)
+        self.store.write_version(record_chain_runs(runs, outcomes, now, now).select(*RUN_COLUMNS), "runs")
 
     def membership(self) -> DataFrame:
         """The seeded membership and what the stream added, without chains that failed since."""
         seeded = self.store.read("snapshot_map", SNAPSHOT_MAP_SCHEMA)
         if not self.store.exists("landed_membership"):
             return seeded
-        landed = self.store.read("landed_membership", SNAPSHOT_MAP_SCHEMA)
-        failed = self.store.read("failed_chains", landed.select(*RUN_KEY).schema).distinct()
-        return seeded.unionByName(landed.join(failed, RUN_KEY, "left_anti").select(*seeded.columns))
+        landed = self.store.read("landed_membership", SNAPSHOT_MAP_SCHEMA).join(self.log.failed(), RUN_KEY, "left_anti")
+        return seeded.unionByName(landed).distinct()
+
+    def quarantine(self, table: str) -> DataFrame:
+        """Quarantined rows of ``page_quarantine`` or ``item_quarantine``; replayed batches add nothing."""
+        return self.store.read(table).distinct()
 
     def prices(self) -> DataFrame:
-        return self.table.read()
+        return self.log.prices()
 
     def start(
         self,

@@ -217,23 +217,6 @@ def test_json_export_files(spark, tmp_path):
     assert sorted(r.meterId for r in back.collect()) == ["m1", "m2"]
 
 
-def test_store_backed_ingest_rewrites_only_fed_currencies(spark, tmp_path):
-    from pricebook.plans.ingest import ingest_snapshot, price_table, seed_prices
-
-    store = TableStore(spark, str(tmp_path / "store"))
-    seed_prices(store, b.prices(spark, [
-        {"meterId": "u0", "effectiveStartDate": D(2025, 1, 1), "currencyCode": "USD", "retailPrice": 1},
-        {"meterId": "j0", "effectiveStartDate": D(2025, 1, 1), "currencyCode": "JPY", "retailPrice": 100},
-    ]))
-    before = price_table(store).manifest()
-    pages = b.pages(spark, [{"currencyCode": "usd", "pageIndex": 1, "body": b.page_body(
-        [{"meterId": "u1", "effectiveStartDate": "2026-01-01", "retailPrice": 2}])}])
-    result = ingest_snapshot(store, pages, None, b.empty_runs(spark), None, D(2026, 12, 1, 4))
-    after = price_table(store).manifest()
-    assert after["JPY"] == before["JPY"] and after["USD"] != before["USD"]
-    assert sorted(r.meterId for r in result.prices().collect()) == ["j0", "u0", "u1"]
-
-
 def test_recent_prices_count_copies_once(spark):
     from pricebook.plans.monitoring import recent_prices
 

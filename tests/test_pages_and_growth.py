@@ -11,6 +11,7 @@ from pricebook.plans import history, ingest
 from pricebook.plans.monitoring import view_listings
 from pricebook.sources.http_feed import next_link
 from pricebook.sources.pages import feed_page_items, feed_page_quarantine
+from pricebook.sources.price_log import PriceLog
 from pricebook.sources.store import TableStore
 
 GOOD = '{"Items": [{"meterId": "a", "isPrimaryMeterRegion": "true", "tierMinimumUnits": "abc", "retailPrice": 0.1}]}'
@@ -40,7 +41,7 @@ def test_blank_currency_keeps_its_prices(spark, tmp_path, own_table):
     store = TableStore(spark, str(tmp_path))
     old = b.prices(spark, [{"meterId": "o", "effectiveStartDate": datetime(2026, 1, 1), "currencyCode": c} for c in ("", "USD")])
     if own_table:
-        ingest.seed_prices(store, old)
+        PriceLog(store).seed(old)
     body = b.page_body([{"meterId": "m", "effectiveStartDate": "2026-01-01", "retailPrice": 1}])
     pages = b.pages(spark, [{"pageIndex": 1, "body": body, "currencyCode": " "}])
     result = ingest.ingest_snapshot(store, pages, None if own_table else old, b.empty_runs(spark), None, datetime(2026, 12, 5))
