@@ -17,7 +17,7 @@ from pricebook.operators import dedup, ledger, normalize, quality
 from pricebook.operators.chains import page_chain_check as _page_chain_check
 from pricebook.operators.membership import snapshot_membership as _snapshot_membership
 from pricebook.operators.upsert import upsert_preview
-from pricebook.plans import analytics, costs, history, ingest, monitoring, views
+from pricebook.plans import analytics, costs, dashboard, history, ingest, monitoring, strict, views
 from pricebook.schemas import PRICE_COLUMNS, PRICES_SCHEMA, SNAPSHOT_MAP_SCHEMA
 from pricebook.session import new_run_dir
 from pricebook.sources import pages as page_source
@@ -31,6 +31,11 @@ DEFAULT_SKU = "K4 v3"
 DEFAULT_SEARCH = "k4 v3"
 DEFAULT_SERVICE = "Elastic Compute Nodes"
 DEFAULT_FAMILY = "Compute"
+COMPUTE_BY_CURRENCY = """
+SELECT currencyCode, count(*) AS meters, count(DISTINCT serviceName) AS services, count(DISTINCT skuName) AS skus,
+       count(DISTINCT armRegionName) AS regions, max(retailPrice) AS maxPrice
+FROM v_current_prices WHERE serviceFamily = 'compute' GROUP BY currencyCode
+"""
 # The clock of ledger and ingest jobs, fixed so that reruns give the same rows.
 DEFAULT_NOW = datetime(2027, 1, 10, 12, 0, 0)
 DEFAULT_STARTED = datetime(2027, 1, 10, 11, 45, 0)
@@ -100,6 +105,11 @@ def snapshot_prices_job(spark, tables_dir, snapshot_id="202606", currency=None):
     return views.snapshot_prices(c.prices, c.snapshot_map, snapshot_id, currency)
 
 
+def sql_ignoring_case_job(spark, tables_dir, sql=COMPUTE_BY_CURRENCY):
+    c = _cat(spark, tables_dir)
+    return views.sql_ignoring_case(spark, sql, c.prices, c.runs, c.snapshot_map)
+
+
 def price_index_job(spark, tables_dir):
     return costs.price_index(_cat(spark, tables_dir).prices)
 
@@ -411,6 +421,24 @@ def ingest_snapshot_job(spark, tables_dir, now=DEFAULT_NOW):
     return result.prices()
 
 
+def strict_ingest_job(spark, tables_dir, now=DEFAULT_NOW):
+    """Ingest the landed pages, refusing chains with anything bad in them; returns how each chain fared."""
+    c = _cat(spark, tables_dir)
+    report, _ = strict.strict_ingest(_store(spark, "strict_ingest"), c.feed_pages, c.prices, c.runs, c.snapshot_map, now)
+    return report
+
+
+def dashboard_refresh_job(spark, tables_dir, now=DEFAULT_NOW):
+    """Ingest the landed items over the stored prices, and bring the dashboard built on them up to date."""
+    c = _cat(spark, tables_dir)
+    store = _store(spark, "dashboard_refresh")
+    board = dashboard.Dashboard(store)
+    board.refresh(c.prices)
+    path = ingest.ingest_landed_items(store, c.feed_items, c.prices, c.snapshot_map, now)
+    board.refresh(_read_prices(spark, path), dedup.valid_typed(c.feed_items))
+    return board.summaries()
+
+
 def retry_failed_chains_job(spark, tables_dir, now=DEFAULT_NOW):
     c = _cat(spark, tables_dir)
     store = _store(spark, "retry_failed_chains")

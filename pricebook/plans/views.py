@@ -11,7 +11,8 @@ the same shuffle that ranks the versions, so no separate distinct pass is paid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions import (
@@ -25,6 +26,17 @@ from pricebook.schemas import CURRENT_PRICE_COLUMNS, PRICE_COLUMNS, PRICE_KEY, P
 
 _SERIES = ["meterId", "currencyCode"]
 
+#: A table with this column holds current prices only, so no versions need ranking.
+IS_CURRENT = "isCurrent"
+
+#: Columns that hold names, which SQL over the views compares ignoring case and trailing spaces.
+NAME_COLUMNS = [
+    "unitOfMeasure", "armRegionName", "location", "productName", "skuName", "serviceName", "serviceFamily",
+    "meterName", "armSkuName", "reservationTerm", "type", "status",
+]
+#: String collations for them. LIKE only works with the second, under which the views trim their names.
+IGNORING_CASE = ("UTF8_LCASE_RTRIM", "UTF8_LCASE")
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact copies once: a hash aggregate that also dedups before the shuffle."""
@@ -39,25 +51,31 @@ def latest_versions(prices: DataFrame, columns: list[str] | None = None) -> Data
     per map task, not all of its versions. Copies of a row are identical, so
     whichever copy is chosen the result is the same.
     """
+    if IS_CURRENT in prices.columns:
+        return prices.select(*(columns or prices.columns))
     w = Window.partitionBy(*_SERIES).orderBy(F.col("effectiveStartDate").desc())
     ranked = prices.withColumn("_rn", F.row_number().over(w))
     out = ranked.where(F.col("_rn") == 1).drop("_rn")
     return out.select(*(columns or prices.columns))
 
 
+def _mark(prices: DataFrame) -> list[str]:
+    return [IS_CURRENT] if IS_CURRENT in prices.columns else []
+
+
 def current_prices(prices: DataFrame) -> DataFrame:
     """Current price of every meter and currency: its latest start date wins.
 
     Future-dated, zero and NULL prices count; filter afterwards, never before,
     except on meterId and currencyCode, which Spark pushes below the window.
     """
-    return latest_versions(prices.select(*CURRENT_PRICE_COLUMNS), CURRENT_PRICE_COLUMNS)
+    return latest_versions(prices.select(*CURRENT_PRICE_COLUMNS, *_mark(prices)), CURRENT_PRICE_COLUMNS)
 
 
 def current_in(prices: DataFrame, currency: str | None, columns: list[str] | None = None) -> DataFrame:
     """Current rows of one currency (all currencies for NULL)."""
     cols = columns or CURRENT_PRICE_COLUMNS
-    base = prices.select(*sorted(set(cols) | set(PRICE_KEY), key=PRICE_COLUMNS.index))
+    base = prices.select(*sorted(set(cols) | set(PRICE_KEY), key=PRICE_COLUMNS.index), *_mark(prices))
     if currency is not None:
         base = base.where(F.col("currencyCode") == currency)
     return latest_versions(base, cols)
@@ -167,28 +185,59 @@ def _snapshot_function_sql() -> str:
     )
 
 
+def _ignoring_case(frame: DataFrame, collation: str) -> DataFrame:
+    def name(column: str) -> Column:
+        return F.col(column) if collation.endswith("RTRIM") else F.rtrim(column)
+
+    return frame.select(*[F.collate(name(c), collation).alias(c) if c in NAME_COLUMNS else F.col(c) for c in frame.columns])
+
+
 def register_views(
     spark: SparkSession,
     prices: DataFrame,
     runs: DataFrame,
     snapshot_map: DataFrame | None = None,
+    collation: str = IGNORING_CASE[0],
 ) -> None:
     """Install the tables and views as temporary views for ad-hoc SQL.
 
+    In SQL over them names compare ignoring case and trailing spaces; ids and currencies compare exactly.
     With the membership table, ``snapshot_prices(snapshotId[, currency])``
     becomes a SQL table function: ``SELECT * FROM snapshot_prices('202606')``.
     """
-    prices.createOrReplaceTempView("prices")
-    runs.createOrReplaceTempView("runs")
-    current_prices(prices).createOrReplaceTempView("v_current_prices")
-    price_history(prices).createOrReplaceTempView("v_price_history")
-    service_pricing_summary(prices).createOrReplaceTempView("v_service_pricing_summary")
-    run_summary(runs).createOrReplaceTempView("v_run_summary")
+    tables = {
+        "prices": prices,
+        "runs": runs,
+        "v_current_prices": current_prices(prices),
+        "v_price_history": price_history(prices),
+        "v_service_pricing_summary": service_pricing_summary(prices),
+        "v_run_summary": run_summary(runs),
+    }
+    for name, frame in tables.items():
+        _ignoring_case(frame, collation).createOrReplaceTempView(name)
     if snapshot_map is not None:
         snapshot_map.createOrReplaceTempView("snapshot_map")
         spark.sql(_snapshot_function_sql())
 
 
+def sql_ignoring_case(
+    spark: SparkSession, sql: str, prices: DataFrame, runs: DataFrame, snapshot_map: DataFrame | None = None
+) -> DataFrame:
+    """Any SELECT over the registered views, in which names match whatever their case.
+
+    That holds for comparisons, IN, joins, grouping and DISTINCT, which also ignore
+    trailing spaces, and for LIKE. In a statement with LIKE, spaces at the end of its own texts count.
+    """
+    register_views(spark, prices, runs, snapshot_map, IGNORING_CASE[0])
+    try:
+        return spark.sql(sql)
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+            raise
+    register_views(spark, prices, runs, snapshot_map, IGNORING_CASE[1])
+    return spark.sql(sql)
+
+
 def snapshot_prices_sql(spark: SparkSession, snapshot_id: str, currency: str | None = None) -> DataFrame:
     """The snapshot table function called through SQL with named parameters."""
     return spark.sql("SELECT * FROM snapshot_prices(:sid, :cur)", args={"sid": snapshot_id, "cur": currency})
@@ -205,5 +254,6 @@ __all__ = [
     "service_pricing_summary",
     "snapshot_prices",
     "snapshot_prices_sql",
+    "sql_ignoring_case",
     "with_run_metrics",
 ]
