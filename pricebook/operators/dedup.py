@@ -145,3 +145,22 @@ def tier_price_ladder(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) ->
             "unitPrice", "retailPrice", "tiers",
         )
     )
+
+
+def retroactive_price_changes(items: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Prices that a later snapshot changed after they had taken effect.
+
+    A price line is a price key with its type, term and tier. Each snapshot's item of a
+    line is compared with the latest earlier snapshot that holds the line; changes
+    from the month on in which the price starts are corrections to the past.
+    """
+    line = ["meterId", "effectiveStartDate", "currencyCode", "type", "reservationTerm", "tierMinimumUnits"]
+    valid = valid_typed(items, batch_size).withColumn("tierMinimumUnits", F.coalesce("tierMinimumUnits", F.lit(0).cast("decimal(38,10)")))
+    rank = F.row_number().over(Window.partitionBy(*line, "snapshotId").orderBy(*chain_order()))
+    once = valid.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*line, "snapshotId", "retailPrice")
+    before = Window.partitionBy(*line).orderBy("snapshotId")
+    changes = once.select(
+        *line, "snapshotId", F.lag("snapshotId").over(before).alias("previousSnapshot"),
+        F.lag("retailPrice").over(before).alias("oldPrice"), F.col("retailPrice").alias("newPrice"))
+    in_effect = F.date_format("effectiveStartDate", "yyyyMM") < F.col("snapshotId")
+    return changes.where(F.col("previousSnapshot").isNotNull() & ~F.col("oldPrice").eqNullSafe(F.col("newPrice")) & in_effect)

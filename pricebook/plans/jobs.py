@@ -110,6 +110,14 @@ def sql_ignoring_case_job(spark, tables_dir, sql=COMPUTE_BY_CURRENCY):
     return views.sql_ignoring_case(spark, sql, c.prices, c.runs, c.snapshot_map)
 
 
+def region_comparison_job(spark, tables_dir):
+    return costs.region_comparison(_cat(spark, tables_dir).prices)
+
+
+def reservation_break_even_job(spark, tables_dir):
+    return costs.reservation_break_even(_cat(spark, tables_dir).prices)
+
+
 def price_index_job(spark, tables_dir):
     return costs.price_index(_cat(spark, tables_dir).prices)
 
@@ -323,6 +331,10 @@ def tier_price_ladder_job(spark, tables_dir):
     return dedup.tier_price_ladder(_cat(spark, tables_dir).feed_items)
 
 
+def retroactive_price_changes_job(spark, tables_dir):
+    return dedup.retroactive_price_changes(_cat(spark, tables_dir).feed_items)
+
+
 def ingest_counts_job(spark, tables_dir):
     return dedup.ingest_counts(_cat(spark, tables_dir).feed_items)
 
