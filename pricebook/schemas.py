@@ -112,16 +112,6 @@ RUNS_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON page of the feed: the items array plus the next-page link. Unknown
-# fields are dropped by the schema; an unreadable body lands in _corrupt.
-PAGE_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField("Items", T.ArrayType(ITEM_STRUCT, True), True),
-        T.StructField("NextPageLink", T.StringType(), True),
-        T.StructField("_corrupt", T.StringType(), True),
-    ]
-)
-
 TABLE_SCHEMAS = {
     "prices": PRICES_SCHEMA,
     "feed_items": FEED_ITEMS_SCHEMA,

@@ -10,7 +10,7 @@ from pricebook.operators.chains import page_chain_check
 from pricebook.plans import history, ingest
 from pricebook.plans.monitoring import view_listings
 from pricebook.sources.http_feed import next_link
-from pricebook.sources.pages import feed_page_items, feed_page_quarantine
+from pricebook.sources.pages import decode_pages, feed_page_items, feed_page_quarantine
 from pricebook.sources.price_log import PriceLog
 from pricebook.sources.store import TableStore
 
@@ -26,6 +26,15 @@ def test_mistyped_field_keeps_its_page(spark):
     assert feed_page_quarantine(pages).count() == 0
 
 
+def test_a_body_is_parsed_once(spark):
+    pages = b.pages(spark, [{"pageIndex": 1, "body": b.page_body([{"meterId": "m", "retailPrice": "x", "skuName": 5}])}])
+    decoded = decode_pages(pages)
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1 and "from_json" not in plan
+    item = decoded.first().Items[0]
+    assert (item.meterId, item.retailPrice, item.skuName) == ("m", None, "5")
+
+
 def test_invalid_bodies_fail_everywhere_alike(spark):
     pages = b.pages(spark, [{"pageIndex": 10 * i + 1, "body": body, "currencyCode": f"C{i}"} for i, body in enumerate(BAD)])
     assert feed_page_items(pages).count() == 0
