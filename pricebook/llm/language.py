@@ -100,7 +100,8 @@ def fit(docs: DataFrame) -> LanguageModel:
     # a hash below a language's share needs no ranking, whatever part of all rows the language has
     sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 30)) < F.lit(float(ROWS_PER_LANGUAGE << 30)) / F.col("_n")
-    sample = known.join(sizes, F.col("lang") == F.col("_lang")).where(drawn)
+    # one row for each language, far less than the model keeps for it; the texts stay where they are
+    sample = known.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(drawn)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
