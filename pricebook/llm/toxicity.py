@@ -16,13 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import labelled_sample, on_workers, read
+from pricebook.llm.common import discard, labelled_sample, on_workers, read, staged
 
 #: Labelled documents to learn from, of each label.
 TOXIC_ROWS, HARMLESS_ROWS = 4000, 8000
+#: Bytes of text to learn from, of each label.
+SAMPLE_BYTES = 32 << 20
 #: A word needs this many labelled documents to become a feature.
 MIN_DOCUMENTS = 8
 GRADES = 3
@@ -83,49 +85,66 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     return w, first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
 
 
-def _word_table(docs: DataFrame) -> DataFrame:
-    """(doc, toxic, word, times) of sampled documents, counted where they lie."""
+def training_texts(docs: DataFrame, labels: DataFrame, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """(toxic, text) of labelled documents to learn from: whole texts of at most ``most_bytes`` together for each label.
 
-    @F.arrow_udf("array<struct<word string, times int>>")
-    def counted(texts: pa.Array) -> pa.Array:
-        rows = [[{"word": w, "times": c} for w, c in words_in(t.as_py()).items()] for t in texts]
-        return pa.array(rows, pa.list_(pa.struct([("word", pa.string()), ("times", pa.int32())])))
-
-    return docs.select("doc_id", "toxic", F.explode(counted("text")).alias("w")).select("doc_id", "toxic", "w.*")
+    Documents come in hash order, at most TOXIC_ROWS and HARMLESS_ROWS of them. One of more than
+    a hundredth of ``most_bytes`` is left out, so that no single text takes the place of many.
+    """
+    toxic, harmless = (labelled_sample(labels, "toxic", n, t) for t, n in ((1, TOXIC_ROWS), (0, HARMLESS_ROWS)))
+    size = F.octet_length("text")
+    drawn = (docs.select("doc_id", "text").where(size <= most_bytes // 100)
+             .join(F.broadcast(toxic.unionAll(harmless)), "doc_id"))
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id", "text")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).select("toxic", "text")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    The sample is bounded (TOXIC_ROWS, HARMLESS_ROWS, in hash order). Without toxic
-    or without harmless labelled rows no document is toxic.
+    The sample is bounded in documents and in bytes (``training_texts``), and only the numbers
+    of its common words reach the driver. A repeated row counts as a document of its own.
+    Without toxic or without harmless labelled rows no document is toxic.
     """
     on_workers(docs.sparkSession)
-    toxic, harmless = (labelled_sample(labels, "toxic", n, t) for t, n in ((1, TOXIC_ROWS), (0, HARMLESS_ROWS)))
-    sample = docs.select("doc_id", "text").join(F.broadcast(toxic.unionAll(harmless)), "doc_id")
-    table = _word_table(sample)
-    common = table.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
-    got = table.join(common.select("word"), "word").toArrow()
-    return _fit_words(got["doc_id"].to_numpy(), got["toxic"].to_numpy(), got["word"], got["times"].to_numpy())
+    sample = staged(training_texts(docs, labels), "labelled")
+
+    @F.arrow_udf("array<string>")
+    def different(texts: pa.Array) -> pa.Array:
+        return pa.array([list(words_in(t.as_py())) for t in texts], pa.list_(pa.string()))
+
+    common = (sample.select(F.explode(different("text")).alias("word")).groupBy("word").count()
+              .where(F.col("count") >= MIN_DOCUMENTS).select("word"))
+    vocabulary = sorted(common.toArrow()["word"].to_pylist())
+    number = {word: k for k, word in enumerate(vocabulary)}
+
+    @F.arrow_udf("array<struct<word int, times int>>")
+    def numbered(texts: pa.Array) -> pa.Array:
+        rows = [[{"word": number[w], "times": c} for w, c in words_in(t.as_py()).items() if w in number] for t in texts]
+        return pa.array(rows, pa.list_(pa.struct([("word", pa.int32()), ("times", pa.int32())])))
+
+    got = sample.select("toxic", numbered("text").alias("words")).where(F.size("words") > 0).toArrow()
+    discard(sample)
+    lists = got["words"].combine_chunks()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    columns, times = (lists.flatten().field(k).to_numpy() for k in (0, 1))
+    return _fit_words(got["toxic"].to_numpy().astype(int), rows, columns, times, vocabulary)
 
 
-def _fit_words(docs: np.ndarray, toxic: np.ndarray, words: pa.ChunkedArray, times: np.ndarray) -> ToxicityModel:
-    ids, first, rows = np.unique(docs, return_index=True, return_inverse=True)
-    label = toxic[first].astype(int) if len(ids) else np.empty(0, int)
+def _fit_words(label: np.ndarray, rows: np.ndarray, columns: np.ndarray, times: np.ndarray, vocabulary: list[str]) -> ToxicityModel:
+    """Fit entries (document row, word column, times) of documents with these labels."""
     if not label.any() or label.all():
         return ToxicityModel({}, (35.0,) * GRADES)
-    encoded = words.combine_chunks().dictionary_encode()
-    vocabulary, columns = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    values = _amount(times)
     width = len(vocabulary)
     with_word = [np.bincount(columns[label[rows] == k], minlength=width) for k in (0, 1)]
     odds = np.log((with_word[1] + 0.5) / (label.sum() + 1)) - np.log((with_word[0] + 0.5) / ((1 - label).sum() + 1))
     telling = odds > np.log(8)
-    strength = np.bincount(rows, times * telling[columns], len(ids)) / np.sqrt(np.bincount(rows, times, len(ids)) + 1)
+    strength = np.bincount(rows, times * telling[columns], len(label)) / np.sqrt(np.bincount(rows, times, len(label)) + 1)
     cuts = np.quantile(strength[label == 1], [k / GRADES for k in range(1, GRADES)])
     grades = np.where(label == 1, 1 + np.searchsorted(cuts, strength, "left"), 0)
     grades = np.unique(grades, return_inverse=True)[1]
-    weights, thresholds = fit_ordinal(rows, columns, values, grades, width)
+    weights, thresholds = fit_ordinal(rows, columns, _amount(times), grades, width)
     return ToxicityModel(dict(zip(vocabulary, weights.tolist(), strict=True)), tuple(thresholds.tolist()))
 
 

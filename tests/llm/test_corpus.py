@@ -88,6 +88,17 @@ def test_toxicity_grades_rise_with_insults(spark, odd):
     assert not any(r.toxic for r in toxicity.grade(docs, toxicity.fit(docs, labels(spark, [(1, 1, 0)]))).collect())
 
 
+def test_toxicity_learns_from_whole_texts_within_a_byte_budget(spark):
+    texts = [prose(i) for i in range(60)] + ["long " * 10_000, None, ""]
+    docs, known = table(spark, texts), labels(spark, [(i, 1, i % 2) for i in range(len(texts))])
+    taken = toxicity.training_texts(docs, known, 100_000).collect()
+    assert {r.text for r in taken} == set(texts) - {"long " * 10_000, None}
+    budget = 5_000
+    short = table(spark, ["a b c d e f g h"] * 2000)
+    some = toxicity.training_texts(short, labels(spark, [(i, 1, i % 2) for i in range(2000)]), budget).collect()
+    assert [sum(len(r.text) for r in some if r.toxic == t) for t in (0, 1)] == [budget // 15 * 15] * 2
+
+
 def test_near_duplicates_match_brute_force(spark, odd):
     draw = random.Random(4)
     texts = []
