@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.common import discard, labelled_sample, on_workers, read, staged
@@ -85,30 +85,41 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grade
     return w, first + np.concatenate([[0], np.cumsum(np.exp(gaps))])
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
-    """(toxic, text) of labelled documents to learn from: whole texts of at most ``most_bytes`` together for each label.
+def labelled_texts(docs: DataFrame, labels: DataFrame, longest: int = SAMPLE_BYTES // 100) -> DataFrame:
+    """(doc_id, toxic, text) of at most TOXIC_ROWS and HARMLESS_ROWS labelled documents, in hash order.
 
-    Documents come in hash order, at most TOXIC_ROWS and HARMLESS_ROWS of them. One of more than
-    a hundredth of ``most_bytes`` is left out, so that no single text takes the place of many.
+    Texts of more than ``longest`` bytes are left out, so that none takes the place of many.
     """
     toxic, harmless = (labelled_sample(labels, "toxic", n, t) for t, n in ((1, TOXIC_ROWS), (0, HARMLESS_ROWS)))
-    size = F.octet_length("text")
-    drawn = (docs.select("doc_id", "text").where(size <= most_bytes // 100)
-             .join(F.broadcast(toxic.unionAll(harmless)), "doc_id"))
-    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id", "text")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).select("toxic", "text")
+    known = F.broadcast(toxic.unionAll(harmless))
+    return docs.select("doc_id", "text").where(F.octet_length("text") <= longest).join(known, "doc_id")
+
+
+def within_bytes(texts: DataFrame, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Rows of (doc_id, toxic, text) whose whole texts have at most ``most_bytes`` together for each label.
+
+    Documents are dealt into 1,024 parts by hash; parts are taken in turn until one does not fit.
+    """
+    part = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1024))
+    sizes = texts.groupBy("toxic", part.alias("part")).agg(F.sum(F.octet_length("text")).alias("bytes"))
+    room, end = {0: most_bytes, 1: most_bytes}, {0: 1024, 1: 1024}
+    for row in sizes.orderBy("part").toArrow().to_pylist():
+        room[row["toxic"]] -= row["bytes"]
+        if room[row["toxic"]] < 0:
+            end[row["toxic"]] = min(end[row["toxic"]], row["part"])
+    return texts.where(part < F.when(F.col("toxic") == 1, end[1]).otherwise(end[0]))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
-    The sample is bounded in documents and in bytes (``training_texts``), and only the numbers
-    of its common words reach the driver. A repeated row counts as a document of its own.
-    Without toxic or without harmless labelled rows no document is toxic.
+    The sample is bounded in documents and in bytes (``labelled_texts``, ``within_bytes``), and
+    only the numbers of its common words reach the driver. A repeated row counts as a document
+    of its own. Without toxic or without harmless labelled rows no document is toxic.
     """
     on_workers(docs.sparkSession)
-    sample = staged(training_texts(docs, labels), "labelled")
+    drawn = staged(labelled_texts(docs, labels), "labelled")
+    sample = within_bytes(drawn)
 
     @F.arrow_udf("array<string>")
     def different(texts: pa.Array) -> pa.Array:
@@ -125,7 +136,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return pa.array(rows, pa.list_(pa.struct([("word", pa.int32()), ("times", pa.int32())])))
 
     got = sample.select("toxic", numbered("text").alias("words")).where(F.size("words") > 0).toArrow()
-    discard(sample)
+    discard(drawn)
     lists = got["words"].combine_chunks()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
     columns, times = (lists.flatten().field(k).to_numpy() for k in (0, 1))

@@ -91,12 +91,12 @@ def test_toxicity_grades_rise_with_insults(spark, odd):
 def test_toxicity_learns_from_whole_texts_within_a_byte_budget(spark):
     texts = [prose(i) for i in range(60)] + ["long " * 10_000, None, ""]
     docs, known = table(spark, texts), labels(spark, [(i, 1, i % 2) for i in range(len(texts))])
-    taken = toxicity.training_texts(docs, known, 100_000).collect()
-    assert {r.text for r in taken} == set(texts) - {"long " * 10_000, None}
-    budget = 5_000
-    short = table(spark, ["a b c d e f g h"] * 2000)
-    some = toxicity.training_texts(short, labels(spark, [(i, 1, i % 2) for i in range(2000)]), budget).collect()
-    assert [sum(len(r.text) for r in some if r.toxic == t) for t in (0, 1)] == [budget // 15 * 15] * 2
+    drawn = toxicity.labelled_texts(docs, known, longest=5_000)
+    assert {r.text for r in drawn.collect()} == set(texts) - {"long " * 10_000, None}
+    assert toxicity.within_bytes(drawn, 100_000).count() == drawn.count()
+    for r in toxicity.within_bytes(drawn, 5_000).groupBy("toxic").agg({"text": "collect_list"}).collect():
+        size = sum(map(len, r[1]))
+        assert 5_000 - 2 * max(map(len, texts[:60])) < size <= 5_000 and set(r[1]) <= set(texts)
 
 
 def test_near_duplicates_match_brute_force(spark, odd):
