@@ -2,7 +2,7 @@
 
 The word arrays let the text operators work on every byte of a text with a few
 NumPy passes instead of a Python step per word. Texts are taken in pieces of a
-few megabytes, so memory depends on the piece size and the longest single text.
+megabyte or so, so memory depends on the piece size and the longest single text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pricebook.session import new_run_dir, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Text bytes and texts taken at once by the array code.
-PIECE_BYTES, PIECE_TEXTS = 4 << 20, 4096
+PIECE_BYTES, PIECE_TEXTS = 1 << 20, 4096
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -176,7 +176,7 @@ def words_of(texts: pa.Array, kind: ByteClass = PLAIN) -> Words:
     after[:-1] = inside[1:]
     after[filled[1:] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(kind.values[data] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
