@@ -33,16 +33,7 @@ def feed_date_is_wellformed(c) -> Column:
 def parse_feed_date(c) -> Column:
     """Feed date text to ``timestamp_ntz``; NULL when malformed or not a calendar date."""
     text = _col(c)
-    day = F.regexp_extract(text, FEED_DATE_PATTERN, 1)
-    clock = F.regexp_extract(text, FEED_DATE_PATTERN, 3)
-    fraction = F.regexp_extract(text, FEED_DATE_PATTERN, 4)
-    canonical = F.concat(
-        day,
-        F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        fraction,
-    )
-    return F.when(feed_date_is_wellformed(text), canonical.try_cast("timestamp_ntz"))
+    return F.when(feed_date_is_wellformed(text), text.try_cast("timestamp_ntz"))
 
 
 def hour_boundaries(start, end) -> Column:

@@ -20,7 +20,7 @@ from pricebook.operators.normalize import typed_items
 from pricebook.operators.upsert import upsert_prices
 from pricebook.plans.ingest import IngestResult, write_prices
 from pricebook.schemas import DEFAULT_BATCH_SIZE, DEFAULT_LENGTH_LIMIT, ITEM_STRUCT, LENGTH_LIMITS, RUN_KEY
-from pricebook.sources.pages import decode_pages, page_items
+from pricebook.sources.pages import page_items, page_rows
 from pricebook.sources.store import TableStore
 
 
@@ -38,17 +38,17 @@ def is_too_long() -> Column:
     return reduce(lambda a, b: a | b, over)
 
 
-def judged_items(decoded: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def judged_items(rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Typed items of readable pages, with the ``reason`` why one cannot be stored."""
-    return typed_items(page_items(decoded), batch_size).withColumn(
+    return typed_items(page_items(rows), batch_size).withColumn(
         "reason", F.coalesce("reason", F.when(is_too_long(), F.lit("too_long"))))
 
 
-def chain_report(decoded: DataFrame, items: DataFrame) -> DataFrame:
+def chain_report(rows: DataFrame, items: DataFrame) -> DataFrame:
     """One row per chain: its status, items, bad items, and the place and reason of its first offender."""
     nowhere = F.lit(None).cast("bigint")
     bad_page = F.struct("pageIndex", nowhere.alias("itemIndex"), F.lit("bad_body").alias("reason"))
-    pages = decoded.groupBy(*RUN_KEY).agg(F.min(F.when(~F.col("readable"), bad_page)).alias("page"))
+    pages = rows.groupBy(*RUN_KEY).agg(F.min(F.when(~F.col("readable"), bad_page)).alias("page"))
     bad_item = F.col("reason").isNotNull()
     counts = items.groupBy(*RUN_KEY).agg(
         F.count("*").alias("items"), F.count_if(bad_item).alias("badItems"),
@@ -79,9 +79,9 @@ def strict_ingest(
     def kept(frame: DataFrame, name: str) -> DataFrame:
         return spark.read.schema(frame.schema).parquet(store.write_version(frame, name))
 
-    decoded = kept(decode_pages(last_fetched(pages)), "decoded_pages")
-    items = kept(judged_items(decoded, batch_size), "judged_items")
-    report = kept(chain_report(decoded, items), "chain_report")
+    rows = kept(page_rows(last_fetched(pages)), "page_rows")
+    items = kept(judged_items(rows, batch_size), "judged_items")
+    report = kept(chain_report(rows, items), "chain_report")
     opened = kept(open_runs(run_expire_hung(runs, now), report.select(*RUN_KEY), now).select(*RUN_COLUMNS), "runs")
 
     accepted = report.where("status = 'SUCCEEDED'")

@@ -36,7 +36,7 @@ from pricebook.operators.membership import MEMBERSHIP_COLUMNS
 from pricebook.operators.normalize import typed_items
 from pricebook.operators.quality import item_quarantine
 from pricebook.schemas import FEED_ITEMS_SCHEMA, FEED_PAGES_SCHEMA, RUN_KEY, RUNS_SCHEMA, SNAPSHOT_MAP_SCHEMA
-from pricebook.sources.pages import chain_health, decode_pages, feed_page_quarantine, items_for_ingest
+from pricebook.sources.pages import chain_health, feed_page_quarantine, items_for_ingest, page_rows
 from pricebook.sources.price_log import PriceLog
 from pricebook.sources.store import TableStore
 
@@ -76,11 +76,11 @@ class IncrementalIngest:
         """Typed items, chain health and raw items of one micro-batch."""
         if self.pages:
             # decoded once per micro-batch; every output below reads this copy
-            decoded = decode_pages(batch).persist()
-            self._cached.append(decoded)
-            raw = items_for_ingest(decoded)
-            health = chain_health(decoded)
-            self.store.append(feed_page_quarantine(batch, decoded), "page_quarantine")
+            rows = page_rows(batch).persist()
+            self._cached.append(rows)
+            raw = items_for_ingest(rows)
+            health = chain_health(rows)
+            self.store.append(feed_page_quarantine(batch, rows), "page_quarantine")
         else:
             raw = batch
             health = typed_items(batch).select(*RUN_KEY).distinct().withColumn("failed", F.lit(False))

@@ -10,7 +10,7 @@ from pricebook.operators.chains import page_chain_check
 from pricebook.plans import history, ingest
 from pricebook.plans.monitoring import view_listings
 from pricebook.sources.http_feed import next_link
-from pricebook.sources.pages import decode_pages, feed_page_items, feed_page_quarantine
+from pricebook.sources.pages import decode_pages, feed_page_items, feed_page_quarantine, page_items, page_rows
 from pricebook.sources.price_log import PriceLog
 from pricebook.sources.store import TableStore
 
@@ -99,3 +99,20 @@ def test_second_run_leaves_side_tables_alone(spark, tmp_path):
         ingest.ingest_snapshot(store, pages, b.empty_prices(spark), b.empty_runs(spark), None, datetime(2026, 12, 5))
         sizes.append([store.read(t).count() for t in ("snapshot_map", "item_quarantine", "page_quarantine")])
     assert sizes == [[1, 1, 1], [1, 1, 1]]
+
+
+def test_page_rows_keep_pages_without_items_and_parse_once(spark):
+    pages = b.pages(spark, [
+        {"pageIndex": 1, "body": GOOD}, {"pageIndex": 2, "body": '{"Items": []}'}, {"pageIndex": 3, "body": "{"},
+        {"pageIndex": 4, "body": '{"Items": [7, {"meterId": "m", "retailPrice": true, "unitPrice": "1.5", "isPrimaryMeterRegion": true}]}'},
+    ])
+    rows = page_rows(pages)
+    got = {(r.pageIndex, r.itemIndex): r for r in rows.collect()}
+    assert {k: r.readable for k, r in got.items()} == {
+        (1, 0): True, (2, None): True, (3, None): False, (4, 0): True, (4, 1): True}
+    typed = got[4, 1]
+    assert (typed.meterId, typed.retailPrice, float(typed.unitPrice), typed.isPrimaryMeterRegion) == ("m", None, 1.5, True)
+    assert got[4, 0].meterId is None
+    items = page_items(rows)
+    assert items.count() == 3
+    assert items._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
