@@ -12,19 +12,21 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebook.llm.common import WORD, labelled_sample, on_workers, read
+from pricebook.llm.common import WORD, discard, on_workers, read, staged
 
-#: Labelled documents to grow the forest and to set the threshold from.
-LABELLED_ROWS = 20_000
+#: Trees of the forest, and the documents each of them has at least, if need be by sharing.
 TREES, SAMPLE = 200, 256
+#: No tree splits further down than this; what is left together counts by its number.
+DEEPEST = 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -61,17 +63,6 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def _counted():
-    """A column function: the COUNTS of a text."""
-
-    @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS))
-    def counts(texts: pa.Array) -> pa.Array:
-        rows = np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
-        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], names=list(COUNTS))
-
-    return counts
-
-
 def _features(counts: np.ndarray) -> np.ndarray:
     """Ratios that compare texts of any length."""
     words, chars, symbols, lines, repeated, capitals, distinct = np.asarray(counts, float).T
@@ -112,68 +103,120 @@ def _mean_path(n: int) -> float:
     return 1.0 if n <= 2 else 2 * (log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def grow_forest(points: np.ndarray, trees: int = TREES, sample: int = SAMPLE, seed: int = 1) -> Forest:
-    """Random splits over random samples of ``points``.
+def grow_tree(points: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Random splits of ``points``, as one row of each array of a :class:`Forest`.
 
-    A split value may lie a little outside the sample's range, so a statistic that
-    is constant among the sample still sets apart documents that differ in it.
+    A split value may lie a little outside the range of the points, so a statistic that
+    is constant among them still sets apart documents that differ in it.
     """
     draw = np.random.default_rng(seed)
     margin = 0.1 * (points.max(0) - points.min(0)) + 0.02
-    size = min(sample, len(points))
-    deepest = max(int(np.ceil(np.log2(max(size, 2)))), 1) + 2
+    deepest = min(max(int(np.ceil(np.log2(max(len(points), 2)))), 1) + 2, DEEPEST)
     nodes = 2 ** (deepest + 1)
-    dimension, value = np.full((trees, nodes), -1), np.zeros((trees, nodes))
-    child, depth = np.zeros((trees, nodes), int), np.zeros((trees, nodes))
-    for t in range(trees):
-        todo = [(0, 0, points[draw.choice(len(points), size, replace=False)])]
-        free = 1
-        while todo:
-            node, level, rows = todo.pop()
-            if level == deepest or len(rows) <= 1:
-                depth[t, node] = level + (_mean_path(len(rows)) if len(rows) > 1 else 0)
-                continue
-            d = draw.integers(points.shape[1])
-            cut = draw.uniform(rows[:, d].min() - margin[d], rows[:, d].max() + margin[d])
-            dimension[t, node], value[t, node], child[t, node] = d, cut, free
-            right = rows[:, d] > cut
-            todo += [(free, level + 1, rows[~right]), (free + 1, level + 1, rows[right])]
-            free += 2
-    return Forest(dimension, value, child, depth, size)
+    dimension, value = np.full(nodes, -1), np.zeros(nodes)
+    child, depth = np.zeros(nodes, int), np.zeros(nodes)
+    todo, free = [(0, 0, points)], 1
+    while todo:
+        node, level, rows = todo.pop()
+        if level == deepest or len(rows) <= 1:
+            depth[node] = level + (_mean_path(len(rows)) if len(rows) > 1 else 0)
+            continue
+        d = draw.integers(points.shape[1])
+        cut = draw.uniform(rows[:, d].min() - margin[d], rows[:, d].max() + margin[d])
+        dimension[node], value[node], child[node] = d, cut, free
+        right = rows[:, d] > cut
+        todo += [(free, level + 1, rows[~right]), (free + 1, level + 1, rows[right])]
+        free += 2
+    return dimension[:free], value[:free], child[:free], depth[:free]
+
+
+def _points(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().reshape(len(features), -1)
+
+
+def _grown(key: tuple, rows: pa.Table) -> pa.Table:
+    """The tree of one group of documents."""
+    points = _points(rows["features"])
+    tree = grow_tree(points[np.lexsort(points.T)], key[0].as_py())
+    return pa.table({"tree": [key[0].as_py()]} | {n: pa.array([a], t) for (n, t), a in zip(_TREE.items(), tree, strict=True)})
+
+
+_TREE = {"dimension": pa.list_(pa.int64()), "value": pa.list_(pa.float64()), "child": pa.list_(pa.int64()), "depth": pa.list_(pa.float64())}
+
+
+def grow_forest(good: DataFrame) -> Forest | None:
+    """A forest over all rows of ``good`` (doc_id, features), each tree grown where its documents are.
+
+    Every document takes part in at least one tree, and in more while the trees
+    would have fewer than SAMPLE documents each. None without rows.
+    """
+    rows = good.count()
+    if not rows:
+        return None
+    turns = min(TREES, -(-SAMPLE * TREES // rows))
+    first = F.pmod(F.xxhash64("doc_id", "features"), F.lit(TREES))
+    dealt = good.select("features", first.alias("first"), F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+    dealt = dealt.select("features", ((F.col("first") + F.col("turn")) % TREES).alias("tree"))
+    trees = dealt.groupBy("tree").applyInArrow(
+        _grown, "tree long, dimension array<long>, value array<double>, child array<long>, depth array<double>").collect()
+    trees.sort(key=lambda t: t.tree)
+    nodes = max(len(t.dimension) for t in trees)
+    arrays = [np.array([t[n] + [0] * (nodes - len(t[n])) for t in trees]) for n in _TREE]
+    return Forest(*arrays, sample=rows * turns // len(trees))
 
 
 def _base_failed(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
 
 
+def _measured():
+    """A column function: the features of a text, or null if it fails the plain rules."""
+
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = np.array([text_counts(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
+        return pa.array([None if failed else list(f) for f, failed in zip(_features(rows), _base_failed(rows), strict=True)], pa.list_(pa.float64()))
+
+    return measured
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Forest | None:
-    """A forest over the good labelled documents, and the threshold that best parts good from bad.
+    """A forest over all good labelled documents, and the threshold that best parts good from bad.
 
-    Uses the first LABELLED_ROWS labelled documents in hash order that pass the
-    plain rules. None without a good labelled document: then only the rules count.
+    Documents that fail the plain rules take no part. None without a good labelled
+    document: then only the rules count.
     """
     on_workers(docs.sparkSession)
-    sample = docs.select("doc_id", "text").join(labelled_sample(labels, "quality", LABELLED_ROWS), "doc_id")
-    rows = np.array(sample.select("quality", _counted()("text").alias("c")).select("quality", "c.*").collect(), np.int64)
-    rows = rows.reshape(-1, 1 + len(COUNTS))
-    rows = rows[~_base_failed(rows[:, 1:])]
-    good, points = rows[:, 0] == 1, _features(rows[:, 1:])
-    if not good.any():
-        return None
-    forest = grow_forest(points[good][np.lexsort(points[good].T)])
-    scores = forest.scores(points)
-    return Forest(**{**forest.__dict__, "threshold": _threshold(scores[good], scores[~good])})
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    # measured before the join, so that no text is shuffled
+    measured = staged(docs.select("doc_id", _measured()("text").alias("features")).join(known, "doc_id"), "measured")
+    rows = measured.where("features is not null")
+    forest = grow_forest(rows.where("quality = 1").select("doc_id", "features"))
+    if forest:
+        forest = replace(forest, threshold=_threshold(*_score_counts(rows, forest)))
+    discard(measured)
+    return forest
+
+
+def _score_counts(rows: DataFrame, forest: Forest) -> np.ndarray:
+    """Scores, to four digits, with their numbers of good and of bad documents."""
+
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(np.round(forest.scores(_points(features)), 4))
+
+    scored = rows.select("quality", score("features").alias("score"))
+    counts = scored.groupBy("score").agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).orderBy("score")
+    return np.array(counts.collect(), float).T
 
 
-def _threshold(good: np.ndarray, bad: np.ndarray, keep: float = 0.99) -> float:
+def _threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, keep: float = 0.99) -> float:
     """The highest balanced accuracy among thresholds that keep nearly all good documents."""
-    least = np.quantile(good, keep)
-    candidates = np.unique(np.concatenate([[least], good[good >= least], bad[bad >= least]]))
-    kept = np.searchsorted(np.sort(good), candidates, "right") / len(good)
-    dropped = 1 - np.searchsorted(np.sort(bad), candidates, "right") / max(len(bad), 1)
-    best = int(np.argmax(kept + dropped))
-    above = candidates[best + 1] if best + 1 < len(candidates) else 1.0
-    return float((candidates[best] + above) / 2)
+    kept = np.cumsum(good) / good.sum()
+    dropped = 1 - np.cumsum(bad) / max(bad.sum(), 1)
+    best = int(np.argmax(np.where(kept >= keep, kept + dropped, -1)))
+    above = scores[best + 1] if best + 1 < len(scores) else 1.0
+    return float((scores[best] + above) / 2)
 
 
 def judge(docs: DataFrame, forest: Forest | None) -> DataFrame:

@@ -71,6 +71,12 @@ def test_rule_counts_by_hand_and_odd_documents_go(spark, odd):
     assert rules.judge(odd, rules.fit(odd.limit(0), labels(spark, []))).count() == len(ODD) + 1
 
 
+def test_every_good_document_shapes_the_rule_forest(spark):
+    docs = spark.range(52_000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 60), x -> 'w' || (x + id)), ' ') as text")
+    forest = rules.fit(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert len(forest.dimension) * forest.sample == 52_000
+
+
 def test_toxicity_grades_rise_with_insults(spark, odd):
     def text(i):
         words = prose(i).split()
