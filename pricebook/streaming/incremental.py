@@ -88,8 +88,10 @@ class IncrementalIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the stored tables."""
-        batch = batch.persist()
-        self._cached = [batch]
+        self._cached = []
+        if self.pages:
+            batch = batch.persist()
+            self._cached.append(batch)
         try:
             self._apply(batch)
         finally:
@@ -102,14 +104,16 @@ class IncrementalIngest:
         self.store.append(item_quarantine(raw), "item_quarantine")
         valid = typed.where(F.col("reason").isNull())
         self.log.append(valid, now)
-        # one row for each chain of the batch: months and currencies, never items
-        chains = health.collect()
+        # One row for each chain of the batch: months and currencies, never items.
+        # Only pages can fail a chain; landed items need their chains for the ledger alone.
+        has_runs = self.store.exists("runs")
+        chains = health.collect() if self.pages or has_runs else []
         failed = [(r.snapshotId, r.currencyCode) for r in chains if r.failed]
         if failed:
             self.log.fail(self.spark.createDataFrame(failed, "snapshotId string, currencyCode string"))
         if self.store.exists("snapshot_map"):
             self.store.append(valid.select(*MEMBERSHIP_COLUMNS).distinct(), "landed_membership")
-        if chains and self.store.exists("runs"):
+        if chains and has_runs:
             self._close_runs(valid, [(r.snapshotId, r.currencyCode) for r in chains], now)
 
     def _close_runs(self, valid: DataFrame, chains: list[tuple[str, str]], now) -> None:
