@@ -30,6 +30,16 @@ def by_panel(current: DataFrame) -> DataFrame:
     return rows.where(F.col("name").isNotNull()).withColumn("key", name_key("name"))
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of which ``old`` and ``new`` hold different numbers, by what the summaries show of a meter.
+
+    Compared before meters are repeated for each panel, and in one pass over both.
+    """
+    shown = [*SERIES, "retailPrice", *PANELS.values()]
+    both = old.select(*shown, F.lit(-1).alias("_n")).unionByName(new.select(*shown, F.lit(1).alias("_n")))
+    return both.groupBy(*shown).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).drop("_n")
+
+
 def summaries(named: DataFrame) -> DataFrame:
     """Meters and prices of each name; ``named`` as :func:`by_panel` gives it, one row per meter and currency."""
     return named.groupBy(*GROUP).agg(
@@ -68,8 +78,8 @@ class Dashboard:
         before, known = self.current(), self.store.read("summaries")
         newest = latest_versions(prices.join(fed, SERIES, "left_semi"), PRICE_COLUMNS)
         self._write_current(before.drop(IS_CURRENT).join(fed, SERIES, "left_anti").unionByName(newest))
-        old, new = (by_panel(table.join(fed, SERIES, "left_semi")) for table in (before, self.current()))
-        changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select(*GROUP).distinct()
+        old, new = (table.join(fed, SERIES, "left_semi") for table in (before, self.current()))
+        changed = by_panel(changed_rows(old, new)).select(*GROUP).distinct()
         again = summaries(by_panel(self.current()).join(changed, GROUP, "left_semi"))
         self._write_summaries(known.join(changed, GROUP, "left_anti").unionByName(again))
 

@@ -7,7 +7,7 @@ import pytest
 
 from pricebook.operators.dedup import valid_typed
 from pricebook.plans import analytics, strict, views
-from pricebook.plans.dashboard import Dashboard
+from pricebook.plans.dashboard import Dashboard, changed_rows
 from pricebook.plans.ingest import ingest_landed_items
 from pricebook.sources.store import TableStore
 
@@ -48,6 +48,14 @@ def test_a_refresh_follows_each_ingest_and_lookups_read_little(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(panel" in plan and "EqualTo(key,net)" in plan
 
 
+def test_changed_meters_are_found_in_one_shuffle(spark):
+    old = stored(spark)
+    new = old.where("meterId != 'z'").replace("Net", "NET", "serviceName")
+    changed = changed_rows(old, new)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.meterId, r.serviceName) for r in changed.collect()) == [("c", "NET"), ("c", "Net"), ("z", "Gone")]
+
+
 def test_queries_over_stored_current_prices_rank_nothing(spark, tmp_path):
     board, prices = Dashboard(TableStore(spark, str(tmp_path))), stored(spark)
     board.refresh(prices)
