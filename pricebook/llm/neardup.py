@@ -10,9 +10,12 @@ hardly depends on the number of slots.
 Search: equal texts count as one from the start. Signatures are cut into bands, and
 texts that agree in a band share a bucket. Each text is first compared with the hub
 of its buckets, the text that shares buckets with most others: an original stands
-out so among its copies, and most copies join it without comparing all pairs. Then
-only texts of one bucket that are still in different classes are compared, if their
-sizes and signatures allow the similarity at all. Two texts with the same hub are
+out so among its copies, and most copies join it without comparing all pairs. In each
+bucket that still holds several classes, all are next compared with two pivots: the
+texts most like their hub among those that joined it and among those that did not.
+These are the least altered copies. Then only texts of one bucket that are still in
+different classes are compared. All this is only done if sizes and signatures allow
+the similarity at all. Two texts with the same hub are
 settled by how each differs from it, so that a large group of copies that are not
 quite alike gives no pairs. Every link is confirmed on the whole texts' bags. Classes
 are the connected components.
@@ -230,6 +233,21 @@ def _links_by_hub(similarity: float) -> Column:
     return F.when(F.col("x.hub") == F.col("y.hub"), F.coalesce(enough, F.lit(True))).otherwise(True)
 
 
+def _mixed(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows of ``shared`` whose band holds several classes, with their ``class_id`` after ``joined``."""
+    placed = staged(shared.join(joined, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")), "placed")
+    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    open_ = staged(placed.join(staged(mixed.select("band"), "mixed"), "band", "left_semi"), "open")
+    discard(placed)
+    return open_
+
+
+def _pairs(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    """Pairs (a, b) of ids from rows x of ``left`` and y of ``right`` that share a band but no class, if ``wanted``."""
+    pairs = left.alias("x").join(right.alias("y"), "band").where((F.col("x.class_id") != F.col("y.class_id")) & wanted)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_key``, null without an id: the doc_id, with a hash of the text if some id stands for several texts."""
     text_hash = F.xxhash64("text")
@@ -277,21 +295,28 @@ def _key_classes(docs: DataFrame, similarity: float) -> DataFrame:
     compared = staged(_compared(nearest.where("a != b"), texts), "compared")
     links = compared.where(F.col("similarity") >= similarity).select("a", "b")
     joined = components(links)
-    placed = staged(shared.join(joined, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")), "placed")
-    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    open_ = staged(placed.join(staged(mixed.select("band"), "mixed"), "band", "left_semi"), "open")
-    discard(shared, placed)
+    open_ = _mixed(shared, joined)
+    discard(shared)
     marks = staged(texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", _marked()("text").alias("marks")), "marks")
     own = F.col("a") == F.col("b")
-    by_hub = nearest.join(compared.select("b", "common", "apart"), "b", "left").select(
-        F.col("b").alias("id"), F.col("a").alias("hub"), "hub_shingles", F.when(own, F.col("hub_shingles")).otherwise(F.col("common")).alias("common"),
+    by_hub = nearest.join(compared.select("b", "common", "similarity", "apart"), "b", "left").select(
+        F.col("b").alias("id"), F.col("a").alias("hub"), "hub_shingles", F.coalesce("similarity", F.lit(0.0)).alias("likeness"),
+        F.when(own, F.col("hub_shingles")).otherwise(F.col("common")).alias("common"),
         F.when(own, F.array().cast("array<long>")).otherwise(F.col("apart")).alias("apart"))
-    open_ = open_.join(staged(marks.join(by_hub, "id"), "marked"), "id")
-    pairs = (open_.alias("x").join(open_.alias("y"), "band")
-             .where((F.col("x.id") < F.col("y.id")) & (F.col("x.class_id") != F.col("y.class_id")) & _may_link(similarity) & _links_by_hub(similarity))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = _compared(staged(pairs, "pairs"), texts).where(F.col("similarity") >= similarity).select("a", "b")
-    near = components(links.unionByName(more))
+    marked = staged(marks.join(by_hub, "id"), "marked")
+    may_link = _may_link(similarity) & _links_by_hub(similarity)
+
+    pivots = (open_.join(marked.select("id", "likeness"), "id").groupBy("band", F.col("likeness") >= similarity)
+              .agg(F.max_by("id", F.struct("likeness", "id")).alias("id")).select("band", "id"))
+    pivots = open_.join(staged(pivots, "pivots"), ["band", "id"], "left_semi")
+    pairs = staged(_pairs(open_.join(marked, "id"), pivots.join(marked, "id"), may_link), "pairs")
+    links = _compared(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b")
+    joined = components(joined.toDF("a", "b").unionByName(links))
+
+    rest = _mixed(open_.drop("class_id"), joined).join(marked, "id")
+    pairs = staged(_pairs(rest, rest, (F.col("x.id") < F.col("y.id")) & may_link), "pairs")
+    links = _compared(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b")
+    near = components(joined.toDF("a", "b").unionByName(links))
     discard(texts, marks, nearest, compared)
 
     everyone = docs.select("doc_id").distinct().join(copies, "doc_id", "left").withColumn("id", F.coalesce("original", "doc_id"))

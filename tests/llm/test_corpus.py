@@ -138,6 +138,23 @@ def test_near_duplicates_match_brute_force(spark, odd):
     assert neardup.classes(odd.limit(0)).count() == 0
 
 
+def test_a_group_of_copies_unlike_its_hub_is_joined_with_few_comparisons(spark, monkeypatch):
+    draw, original = random.Random(7), prose(70, 800).split()
+    places = range(5, 795, 10)
+
+    def altered(edits):
+        return " ".join(edits.get(k, word) for k, word in enumerate(original))
+
+    # the first hundred share twelve edits, and so many bands that one of them is the hub of all
+    texts = [altered({k: "edit" for k in places[:12]} | {places[12 + i % 60]: f"own{i}"}) for i in range(100)]
+    texts += [altered({k: f"own{i}" for k in draw.sample(places[12:], 8)}) for i in range(100, 200)]
+    compared, compare = [], neardup._compared
+    monkeypatch.setattr(neardup, "_compared", lambda pairs, docs: compared.append(pairs.count()) or compare(pairs, docs))
+    got = {r.doc_id: r.class_id for r in neardup.classes(table(spark, texts)).collect()}
+    assert got == {i: i // 100 * 100 for i in range(200)}
+    assert sum(compared) < 8 * len(texts), compared
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 
