@@ -233,6 +233,19 @@ def _links_by_hub(similarity: float) -> Column:
     return F.when(F.col("x.hub") == F.col("y.hub"), F.coalesce(enough, F.lit(True))).otherwise(True)
 
 
+def _nearest(known: DataFrame) -> DataFrame:
+    """The hub ``a`` of every text ``b`` of ``known`` (id, band, shingles, company), with ``hub_shingles``.
+
+    Of several texts with the same company, the one with the largest id is the hub in every bucket.
+    A group split among equal hubs would lose the common measure by which its pairs are settled.
+    """
+    hubs = staged(known.groupBy("band").agg(F.max(F.struct("company", "id", "shingles")).alias("hub")), "hubs")
+    nearest = staged(known.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.max("hub").alias("hub"))
+                     .select("b", F.col("hub.id").alias("a"), F.col("hub.shingles").alias("hub_shingles")), "nearest")
+    discard(hubs)
+    return nearest
+
+
 def _mixed(shared: DataFrame, joined: DataFrame) -> DataFrame:
     """Rows of ``shared`` whose band holds several classes, with their ``class_id`` after ``joined``."""
     placed = staged(shared.join(joined, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")), "placed")
@@ -288,10 +301,8 @@ def _key_classes(docs: DataFrame, similarity: float) -> DataFrame:
 
     company = staged(shared.groupBy("id").agg(F.sum("n").alias("company")), "company")
     known = staged(shared.join(company, "id").select("id", "band", "shingles", "company"), "known")
-    hubs = staged(known.groupBy("band").agg(F.max_by(F.struct("id", "shingles"), "company").alias("hub"), F.max("company").alias("most")), "hubs")
-    nearest = staged(known.join(hubs, "band").groupBy(F.col("id").alias("b")).agg(F.max_by("hub", "most").alias("hub"))
-                     .select("b", F.col("hub.id").alias("a"), F.col("hub.shingles").alias("hub_shingles")), "nearest")
-    discard(company, known, hubs)
+    nearest = _nearest(known)
+    discard(company, known)
     compared = staged(_compared(nearest.where("a != b"), texts), "compared")
     links = compared.where(F.col("similarity") >= similarity).select("a", "b")
     joined = components(links)

@@ -155,6 +155,14 @@ def test_a_group_of_copies_unlike_its_hub_is_joined_with_few_comparisons(spark,
     assert sum(compared) < 8 * len(texts), compared
 
 
+def test_texts_in_equal_company_leave_a_group_with_one_hub(spark):
+    # texts 1 and 2 share all buckets, and come in turn as first and last of them; each other text is in two buckets
+    rows = [(i, band, 100, 60) for band in range(20) for i in ((1, 2) if band % 2 else (2, 1))]
+    rows += [(10 + band, b, 90, 6) for band in range(20) for b in (band, (band + 7) % 20)]
+    known = spark.createDataFrame(rows, "id long, band long, shingles long, company long").coalesce(1)
+    assert {(r.a, r.hub_shingles) for r in neardup._nearest(known).collect()} == {(2, 100)}
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 
